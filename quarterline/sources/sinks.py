@@ -34,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     made and set as the checkpoint folder; on a cluster an absent setting is an
     error, since a machine-local folder would not be seen by the executors.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if d:
         return d.rstrip("/")
     sc = spark.sparkContext
