@@ -277,8 +277,17 @@ def quarterly_billings(lines: DataFrame, headers: DataFrame, opportunities: Data
                        start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                        cal: FiscalCalendar | None = None, rules: RecurringRules = RULES) -> DataFrame:
     """The billings fact over every quarter in ``[start, end]`` in one pass (46 columns)."""
+    return keyed_billings(lines, headers, opportunities, items, ledger, end_customers, rates, start, end, cal,
+                          rules).select(*FACT_COLUMNS)
+
+
+def keyed_billings(lines: DataFrame, headers: DataFrame, opportunities: DataFrame, items: DataFrame,
+                   ledger: DataFrame, end_customers: DataFrame, rates: DataFrame,
+                   start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                   cal: FiscalCalendar | None = None, rules: RecurringRules = RULES) -> DataFrame:
+    """The billings fact plus the ``transaction_key`` of each line's header."""
     enriched = enrich_lines(lines, headers, opportunities, items, ledger, end_customers, start, end, rules)
-    return price_lines(enriched, rates, cal, rules).select(*FACT_COLUMNS)
+    return price_lines(enriched, rates, cal, rules).select("transaction_key", *FACT_COLUMNS)
 
 
 def billable_lines(billings: DataFrame, rules: RecurringRules = RULES) -> DataFrame:

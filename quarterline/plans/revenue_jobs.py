@@ -176,7 +176,10 @@ def _index_end(i: int, cal: FiscalCalendar) -> dt.date:
 # -- anniversaries and ARR ---------------------------------------------------
 
 def term_schedule(spark: SparkSession, base: str) -> DataFrame:
-    sched = R.term_schedule(R.billable_lines(billings(_t(spark, base))))
+    t = _t(spark, base)
+    keyed = R.keyed_billings(t[LINES], t[HEADERS], t[OPPORTUNITIES], t[ITEMS], t[LEDGER], t[END_CUSTOMERS],
+                             t[RATES])
+    sched = R.term_schedule(R.billable_lines(keyed))
     return sched.select("transaction_key", "transaction_id", "transaction_line_id", "rounded_legacy_terms_months",
                         "no_of_splits", "split_index")
 
