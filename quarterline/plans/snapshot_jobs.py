@@ -56,7 +56,10 @@ def entity_lifespan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def entity_month_spine(spark: SparkSession, base: str) -> DataFrame:
-    return S.entity_period_spine(S.entity_lifespan(_versions(spark, base)), FULL)
+    spine = S.entity_period_spine(S.entity_lifespan(_versions(spark, base)), FULL)
+    return spine.select("opportunity_hashkey", "opportunity_id", "created_day", "dv_hard_deleted_date",
+                        "fiscal_month_end_date", "fiscal_quarter_start_date", "fiscal_quarter_end_date",
+                        "fiscal_month_start_date", "fiscal_month", "date_key", "fiscal_mo_end_ind")
 
 
 def fill_month_ends(spark: SparkSession, base: str) -> DataFrame:
