@@ -543,12 +543,27 @@ def arr_movements(arr: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def rate_map_overlaps(rates: DataFrame) -> DataFrame:
-    """Pairs of rate periods of one item name whose closed ranges share a day."""
-    a = rates.select("full_name", F.col("bundle_hashkey").alias("bundle_hashkey_a"),
-                     F.col("start_date").alias("sa"), F.col("end_date").alias("ea"))
-    b = rates.select("full_name", F.col("bundle_hashkey").alias("bundle_hashkey_b"),
-                     F.col("start_date").alias("sb"), F.col("end_date").alias("eb"))
-    pairs = a.join(b, "full_name").filter(
+    """Pairs of rate periods of one item name whose closed ranges share a day.
+
+    Periods of a name are sorted by start; a period opens a new run when it
+    starts after every earlier period has ended. Two periods can only overlap
+    inside one run, so pairs are formed within runs, never across a whole
+    name: a clean rate map (every run a single period) forms no pair at all.
+    """
+    order = Window.partitionBy("full_name").orderBy("start_date", "end_date", "bundle_hashkey")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max("end_date").over(before)
+    opens = F.when(reach.isNull() | (F.col("start_date") > reach), 1).otherwise(0)
+    runs = (rates.select("full_name", "bundle_hashkey", "start_date", "end_date")
+            .withColumn("_opens", opens)
+            .withColumn("_run", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("full_name", "_run")))
+            .filter(F.col("_size") > 1))
+    a = runs.select("full_name", "_run", F.col("bundle_hashkey").alias("bundle_hashkey_a"),
+                    F.col("start_date").alias("sa"), F.col("end_date").alias("ea"))
+    b = runs.select("full_name", "_run", F.col("bundle_hashkey").alias("bundle_hashkey_b"),
+                    F.col("start_date").alias("sb"), F.col("end_date").alias("eb"))
+    pairs = a.join(b, ["full_name", "_run"]).filter(
         (F.col("bundle_hashkey_a") < F.col("bundle_hashkey_b"))
         & (F.col("sa") <= F.col("eb")) & (F.col("sb") <= F.col("ea")))
     return pairs.select("full_name", "bundle_hashkey_a", "bundle_hashkey_b",
