@@ -12,7 +12,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every ``sql/<name>.sql`` file beside this module."""
+    """Query name -> SQL text, for every ``sql/<name>.sql`` file beside the job modules."""
     if not SQL_DIR.is_dir():
         return {}
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
