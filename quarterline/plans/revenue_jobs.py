@@ -198,8 +198,14 @@ def account_quarter_arb(spark: SparkSession, base: str) -> DataFrame:
 
 
 def arr_from(billable: DataFrame, t: Tables, as_of: dt.date) -> DataFrame:
-    """Account ARR from billable lines: split, sum per account and quarter, roll four quarters."""
-    return R.account_arr(R.account_quarter_arb(split_from(billable, t)), t[ACCOUNTS], as_of)
+    """Account ARR from billable lines: split, sum per account and quarter, roll four quarters.
+
+    The per-account, per-quarter sums are staged: the grid needs their
+    earliest quarter before the rolling sum is planned, and reading it from
+    the staged table spares a second run of the whole billing chain.
+    """
+    arb = stage(R.account_quarter_arb(split_from(billable, t)), run_dir(t.spark, "account_quarter_arb"))
+    return R.account_arr(arb, t[ACCOUNTS], as_of)
 
 
 def account_arr(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
