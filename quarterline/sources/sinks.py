@@ -100,9 +100,19 @@ class StoredTable:
         others = [c for c in self.columns if c != self.partition_col]
         return df.select(*others, self.partition_col)
 
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        """Rows grouped by partition value before the write.
+
+        Without it every task writes a file into every period it holds
+        (tasks x periods small files). The rebalance shuffle lets adaptive
+        execution split a large period over several tasks and merge small
+        ones, so file sizes follow the data, not the task count.
+        """
+        return df.hint("rebalance", self.partition_col)
+
     def replace_all(self, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
-        (self._ordered(df).write.mode("overwrite")
+        (self._clustered(self._ordered(df)).write.mode("overwrite")
          .option("partitionOverwriteMode", "static")
          .partitionBy(self.partition_col).parquet(self.path))
 
@@ -115,7 +125,7 @@ class StoredTable:
         if staging:
             df = stage(self._ordered(df), staging)
         rows = self._ordered(df)
-        (rows.write.mode("overwrite")
+        (self._clustered(rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
         if values is None:
