@@ -538,6 +538,35 @@ def arr_movements(arr: DataFrame) -> DataFrame:
                        "arr_amount", change.alias("change"), movement.alias("movement"))
 
 
+def arr_waterfall(movements: DataFrame) -> DataFrame:
+    """The ARR bridge per fiscal quarter, summed over accounts.
+
+    Only positive ARR counts as live: opening and closing ARR sum
+    ``max(arr, 0)`` over accounts, and each account moves the total by
+    ``max(arr, 0) - max(prior, 0)``, booked as new, expansion, contraction or
+    churn by its movement. So ``opening + new + expansion + contraction +
+    churned = closing`` holds for every quarter. One grouped aggregation with
+    map-side partial sums, so a quarter with many accounts is no hot group.
+    """
+    money = "decimal(38,15)"
+    zero = F.lit(0).cast(money)
+    cur, prev, change, kind = F.col("arr_amount"), F.col("prior_arr"), F.col("change"), F.col("movement")
+
+    def booked(name: str, amount: Column) -> Column:
+        return F.sum(F.when(kind == name, amount).otherwise(zero)).cast(money)
+
+    return (movements.groupBy("fiscal_quarter")
+            .agg(F.sum(F.greatest(prev, zero)).cast(money).alias("opening_arr"),
+                 booked("new", cur).alias("new_arr"),
+                 booked("expansion", change).alias("expansion_arr"),
+                 booked("contraction", change).alias("contraction_arr"),
+                 booked("churn", -prev).alias("churned_arr"),
+                 F.sum(F.greatest(cur, zero)).cast(money).alias("closing_arr"),
+                 F.count(F.when(kind == "new", True)).alias("new_accounts"),
+                 F.count(F.when(kind == "churn", True)).alias("churned_accounts"),
+                 F.count(F.when(cur > 0, True)).alias("live_accounts")))
+
+
 # ---------------------------------------------------------------------------
 # Validations
 # ---------------------------------------------------------------------------

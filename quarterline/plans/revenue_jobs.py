@@ -285,6 +285,11 @@ def arr_movements(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF
     return R.arr_movements(_arr(spark, base, as_of))
 
 
+def arr_waterfall(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Opening ARR, new, expansion, contraction, churn and closing ARR per fiscal quarter."""
+    return R.arr_waterfall(arr_movements(spark, base, as_of))
+
+
 def new_existing_billings_by_quarter(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return R.new_existing_by_quarter(classify_new_existing(spark, base, as_of))
 

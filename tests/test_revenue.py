@@ -256,3 +256,40 @@ def test_arr_movements(spark):
     got = {r["fiscal_quarter"]: r["movement"] for r in R.arr_movements(arr).collect()}
     assert got == {"2024-Q2": "new", "2024-Q3": "expansion", "2024-Q4": "contraction", "2025-Q1": "flat",
                    "2025-Q2": "churn"}
+
+
+def test_arr_waterfall_matches_a_plain_python_bridge(spark):
+    # made-up ARR paths of five accounts over four quarters, with negatives, zeros and a re-activation
+    rng = random.Random(7)
+    quarters = ["2024-Q1", "2024-Q2", "2024-Q3", "2024-Q4"]
+    starts = [d("2023-08-01"), d("2023-11-01"), d("2024-02-01"), d("2024-05-01")]
+    paths = {f"A{i}": [rng.choice([-50, 0, 0, 40, 100, 100, 250]) for _ in quarters] for i in range(5)}
+    rows = [(a, q, s, money(v)) for a, vs in paths.items() for q, s, v in zip(quarters, starts, vs)]
+    arr = spark.createDataFrame(rows, "account_id string, fiscal_quarter string, "
+                                      "fiscal_quarter_start_date date, arr_amount decimal(38,15)")
+    got = {r["fiscal_quarter"]: r for r in R.arr_waterfall(R.arr_movements(arr)).collect()}
+    assert set(got) == set(quarters[1:])
+    for i, q in enumerate(quarters[1:], start=1):
+        opening = sum(max(vs[i - 1], 0) for vs in paths.values())
+        closing = sum(max(vs[i], 0) for vs in paths.values())
+        new = sum(vs[i] for vs in paths.values() if vs[i - 1] <= 0 < vs[i])
+        churn = -sum(vs[i - 1] for vs in paths.values() if vs[i] <= 0 < vs[i - 1])
+        up = sum(vs[i] - vs[i - 1] for vs in paths.values() if min(vs[i], vs[i - 1]) > 0 and vs[i] > vs[i - 1])
+        down = sum(vs[i] - vs[i - 1] for vs in paths.values() if min(vs[i], vs[i - 1]) > 0 and vs[i] < vs[i - 1])
+        r = got[q]
+        assert (r["opening_arr"], r["new_arr"], r["expansion_arr"], r["contraction_arr"], r["churned_arr"],
+                r["closing_arr"]) == tuple(Decimal(x) for x in (opening, new, up, down, churn, closing))
+        assert r["opening_arr"] + r["new_arr"] + r["expansion_arr"] + r["contraction_arr"] + r["churned_arr"] \
+            == r["closing_arr"]
+        assert r["live_accounts"] == sum(1 for vs in paths.values() if vs[i] > 0)
+
+
+def test_arr_waterfall_adds_up_on_the_sample_tables(spark, small):
+    from quarterline.plans import revenue_jobs as RJ
+    rows = RJ.arr_waterfall(spark, small).collect()
+    assert rows
+    for r in rows:
+        assert r["opening_arr"] + r["new_arr"] + r["expansion_arr"] + r["contraction_arr"] + r["churned_arr"] \
+            == r["closing_arr"]
+        assert r["new_arr"] >= 0 and r["expansion_arr"] >= 0
+        assert r["contraction_arr"] <= 0 and r["churned_arr"] <= 0
