@@ -528,7 +528,9 @@ def arr_movements(arr: DataFrame) -> DataFrame:
     prior = F.lag("arr_amount").over(w)
     rows = rows.withColumn("prior_arr", prior).filter(F.col("prior_arr").isNotNull())
     cur, prev = F.col("arr_amount"), F.col("prior_arr")
-    change = (cur - prev).cast("decimal(38,15)")
+    # decimal(38,15) - decimal(38,15) would be typed decimal(38,14) and rounded;
+    # operands narrowed to 37 digits keep the difference exact at 15 places
+    change = (cur.cast("decimal(37,15)") - prev.cast("decimal(37,15)")).cast("decimal(38,15)")
     movement = (F.when((prev <= 0) & (cur > 0), "new")
                 .when((cur <= 0) & (prev > 0), "churn")
                 .when((prev > 0) & (cur > 0) & (change > 0), "expansion")
