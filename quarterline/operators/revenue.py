@@ -569,6 +569,37 @@ def arr_waterfall(movements: DataFrame) -> DataFrame:
                  F.count(F.when(cur > 0, True)).alias("live_accounts")))
 
 
+def net_revenue_retention(arr: DataFrame, years: int = 1) -> DataFrame:
+    """Net and gross ARR retention per fiscal quarter and account segment.
+
+    The cohort of a quarter is the accounts with positive ARR ``4 * years``
+    quarters earlier. Net retention is their ARR now (negative counted as
+    0) over their ARR then; gross retention caps each account at its ARR
+    then, so expansion does not hide churn. The earlier ARR comes from a
+    ``lag`` over the account's dense quarter grid, so no join is needed, and
+    each account's window holds only its own quarters.
+    """
+    money = "decimal(38,15)"
+    zero = F.lit(0).cast(money)
+    rows = (arr.filter(F.col("account_id").isNotNull())
+            .select("account_id", "account_segment", "fiscal_quarter", "fiscal_quarter_start_date", "arr_amount")
+            .distinct())
+    w = Window.partitionBy("account_id", "account_segment").orderBy("fiscal_quarter_start_date")
+    then = F.lag("arr_amount", 4 * years).over(w)
+    cohort = rows.withColumn("_then", then).filter(F.col("_then") > 0)
+    now = F.greatest(F.col("arr_amount"), zero)
+    out = (cohort.groupBy("fiscal_quarter", "account_segment")
+           .agg(F.count(F.lit(1)).alias("cohort_accounts"),
+                F.sum("_then").cast(money).alias("starting_arr"),
+                F.sum(now).cast(money).alias("retained_arr"),
+                F.sum(F.least(now, F.col("_then"))).cast(money).alias("gross_retained_arr")))
+    def ratio(c: str) -> Column:
+        return F.round(F.col(c).cast("double") / F.col("starting_arr").cast("double"), 6)
+
+    return out.select("fiscal_quarter", "account_segment", "cohort_accounts", "starting_arr", "retained_arr",
+                      ratio("retained_arr").alias("net_retention"), ratio("gross_retained_arr").alias("gross_retention"))
+
+
 # ---------------------------------------------------------------------------
 # Validations
 # ---------------------------------------------------------------------------

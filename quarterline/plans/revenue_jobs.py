@@ -290,6 +290,11 @@ def arr_waterfall(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF
     return R.arr_waterfall(arr_movements(spark, base, as_of))
 
 
+def net_revenue_retention(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Net and gross ARR retention of last year's paying accounts, per fiscal quarter and segment."""
+    return R.net_revenue_retention(_arr(spark, base, as_of))
+
+
 def new_existing_billings_by_quarter(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return R.new_existing_by_quarter(classify_new_existing(spark, base, as_of))
 

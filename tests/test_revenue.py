@@ -293,3 +293,31 @@ def test_arr_waterfall_adds_up_on_the_sample_tables(spark, small):
             == r["closing_arr"]
         assert r["new_arr"] >= 0 and r["expansion_arr"] >= 0
         assert r["contraction_arr"] <= 0 and r["churned_arr"] <= 0
+
+
+def test_net_revenue_retention_matches_plain_python(spark):
+    # made-up ARR of six accounts in two segments over six consecutive quarters
+    rng = random.Random(11)
+    quarters = [f"2024-Q{q}" for q in range(1, 5)] + ["2025-Q1", "2025-Q2"]
+    starts = [d("2023-08-01"), d("2023-11-01"), d("2024-02-01"), d("2024-05-01"), d("2024-08-01"), d("2024-11-01")]
+    paths = {(f"A{i}", "Enterprise" if i % 2 else None): [rng.choice([-20, 0, 60, 100, 300]) for _ in quarters]
+             for i in range(6)}
+    rows = [(a, seg, q, s, money(v)) for (a, seg), vs in paths.items() for q, s, v in zip(quarters, starts, vs)]
+    arr = spark.createDataFrame(rows, "account_id string, account_segment string, fiscal_quarter string, "
+                                      "fiscal_quarter_start_date date, arr_amount decimal(38,15)")
+    got = {(r["fiscal_quarter"], r["account_segment"]): r for r in R.net_revenue_retention(arr).collect()}
+    want = {}
+    for i in range(4, len(quarters)):
+        for (a, seg), vs in paths.items():
+            if vs[i - 4] > 0:
+                c = want.setdefault((quarters[i], seg), [0, 0, 0, 0])
+                c[0] += 1
+                c[1] += vs[i - 4]
+                c[2] += max(vs[i], 0)
+                c[3] += min(max(vs[i], 0), vs[i - 4])
+    assert set(got) == set(want)
+    for key, (n, then, now, gross) in want.items():
+        r = got[key]
+        assert (r["cohort_accounts"], r["starting_arr"], r["retained_arr"]) == (n, Decimal(then), Decimal(now))
+        assert r["net_retention"] == pytest.approx(round(now / then, 6))
+        assert r["gross_retention"] == pytest.approx(round(gross / then, 6))
