@@ -391,3 +391,28 @@ def stage_moves(snapshot: DataFrame) -> DataFrame:
                         & ~F.col("from_stage").eqNullSafe(F.col("stage_name")))
     return (moved.groupBy(MONTH, "from_stage", F.col("stage_name").alias("to_stage"))
             .agg(F.count(F.lit(1)).alias("moves")))
+
+
+def stage_conversion(snapshot: DataFrame, horizon: int = 3, won_stage: str = "6-Closed Won") -> DataFrame:
+    """Share of open opportunities at each stage and month end that are won within ``horizon`` month ends.
+
+    An opportunity counts in (month end, stage) when its stage there is not
+    the won stage; it converts when a later row within the next ``horizon``
+    month ends has the won stage. The look-ahead is a range frame over a
+    month number on the opportunity's own rows, so gaps in its months are
+    respected and no opportunity's window holds more than its own months.
+    """
+    month_no = F.year(MONTH) * 12 + F.month(MONTH)
+    w = Window.partitionBy(KEY).orderBy("_m").rangeBetween(1, horizon)
+    won = F.col("stage_name") == F.lit(won_stage)
+    rows = (snapshot.select(KEY, MONTH, "stage_name")
+            .withColumn("_m", month_no)
+            .withColumn("_won_later", F.max(F.coalesce(won, F.lit(False))).over(w)))
+    open_rows = rows.filter(~F.coalesce(won, F.lit(False)))
+    converted = F.coalesce(F.col("_won_later"), F.lit(False))
+    out = (open_rows.groupBy(MONTH, "stage_name")
+           .agg(F.count(F.lit(1)).alias("open_opportunities"),
+                F.count(F.when(converted, True)).alias("won_within_horizon")))
+    return out.withColumn("conversion_rate",
+                          F.round(F.col("won_within_horizon") / F.col("open_opportunities"), 6))
+

@@ -165,3 +165,9 @@ def month_end_forecast_by_stage(spark: SparkSession, base: str, path: str | None
 def stage_moves_month_over_month(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Stage moves between consecutive month ends of the stored snapshot (or a fresh rebuild)."""
     return S.stage_moves(_snapshot(spark, base, path))
+
+
+def stage_conversion(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Three-month win rate of open opportunities by month end and stage, from the stored snapshot."""
+    return S.stage_conversion(_snapshot(spark, base, path))
+

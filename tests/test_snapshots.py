@@ -142,3 +142,33 @@ def test_state_as_of(spark):
     rows = {r["opportunity_hashkey"]: r for r in state.collect()}
     assert rows["k1"]["stage_name"] == "s3" and rows["k3"]["deleted"] is True and rows["k1"]["deleted"] is False
     assert "k5" not in rows
+
+
+def test_stage_conversion_against_a_plain_python_count(spark):
+    # made-up month-end stages of four opportunities, with a gap month and a NULL stage
+    won = "6-Closed Won"
+    paths = {
+        "o1": [("2021-08-31", "s1"), ("2021-09-30", "s2"), ("2021-10-31", won), ("2021-11-30", won)],
+        "o2": [("2021-08-31", "s1"), ("2021-09-30", "s1"), ("2021-10-31", "s1"), ("2021-11-30", "s1"),
+               ("2021-12-31", won)],
+        "o3": [("2021-08-31", "s2"), ("2021-12-31", won)],
+        "o4": [("2021-08-31", None), ("2021-09-30", won)],
+    }
+    rows = [(k, d(m), s) for k, ms in paths.items() for m, s in ms]
+    snap = spark.createDataFrame(rows, "opportunity_hashkey string, fiscal_month_end_date date, stage_name string")
+    got = {(r["fiscal_month_end_date"], r["stage_name"]): (r["open_opportunities"], r["won_within_horizon"])
+           for r in S.stage_conversion(snap).collect()}
+
+    def month_no(x):
+        return x.year * 12 + x.month
+
+    want = {}
+    for ms in paths.values():
+        for m, s in ms:
+            if s == won:
+                continue
+            later = any(s2 == won and 1 <= month_no(d(m2)) - month_no(d(m)) <= 3 for m2, s2 in ms)
+            c = want.setdefault((d(m), s), [0, 0])
+            c[0] += 1
+            c[1] += int(later)
+    assert got == {k: tuple(v) for k, v in want.items()}
