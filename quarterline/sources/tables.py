@@ -28,9 +28,33 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Fact tables whose rows feed long narrow stages (many joins and column
+# expressions in one stage), and the size under which such a table is spread.
+FACT_TABLES = (LINES, SATELLITE)
+SPREAD_BELOW_BYTES = 256 * 1024 * 1024
+
+
 def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one input table by name from ``base``."""
-    return spark.read.parquet(table_path(base, name))
+    """Read one input table by name from ``base``.
+
+    A Parquet file is split by row groups, so a small fact table written as
+    one row group is read by one task, and every narrow step after it (the
+    star joins, pricing, splitting) runs on that one core. Fact tables under
+    ``SPREAD_BELOW_BYTES`` are therefore spread round-robin over the default
+    parallelism; the shuffle costs little at that size. Larger tables are
+    left as read: they come in many splits, and a shuffle would cost a pass
+    over the data. Filters and column pruning still reach the scan.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    if name in FACT_TABLES:
+        from quarterline.operators.joins import estimated_bytes
+        try:
+            small = estimated_bytes(df) < SPREAD_BELOW_BYTES
+        except Exception:
+            small = False
+        if small:
+            df = df.repartition(spark.sparkContext.defaultParallelism)
+    return df
 
 
 class Tables:
@@ -39,9 +63,13 @@ class Tables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.base, name)
+        """The table's lazy scan, made once per name (its schema is read once)."""
+        if name not in self._scans:
+            self._scans[name] = scan_table(self.spark, self.base, name)
+        return self._scans[name]
 
     hub = property(lambda self: self[HUB])
     satellite = property(lambda self: self[SATELLITE])
