@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterline.operators.joins import estimated_bytes
+
 # The tables the jobs read, by role.
 HUB = "opportunity_hub"
 SATELLITE = "opportunity_sat"
@@ -32,6 +34,8 @@ def table_path(base: str, name: str) -> str:
 # expressions in one stage), and the size under which such a table is spread.
 FACT_TABLES = (LINES, SATELLITE)
 SPREAD_BELOW_BYTES = 256 * 1024 * 1024
+# Stored bytes per task when a small fact table is spread.
+SPREAD_BYTES_PER_TASK = 512 * 1024
 
 
 def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -40,20 +44,23 @@ def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     A Parquet file is split by row groups, so a small fact table written as
     one row group is read by one task, and every narrow step after it (the
     star joins, pricing, splitting) runs on that one core. Fact tables under
-    ``SPREAD_BELOW_BYTES`` are therefore spread round-robin over the default
-    parallelism; the shuffle costs little at that size. Larger tables are
-    left as read: they come in many splits, and a shuffle would cost a pass
-    over the data. Filters and column pruning still reach the scan.
+    ``SPREAD_BELOW_BYTES`` are therefore spread round-robin, one task per
+    ``SPREAD_BYTES_PER_TASK`` stored bytes up to the default parallelism (so a
+    large cluster does not get thousands of near-empty tasks); the shuffle
+    costs little at that size. Larger tables are left as read: they come in
+    many splits, and a shuffle would cost a pass over the data. Filters and
+    column pruning still reach the scan.
     """
     df = spark.read.parquet(table_path(base, name))
     if name in FACT_TABLES:
-        from quarterline.operators.joins import estimated_bytes
         try:
-            small = estimated_bytes(df) < SPREAD_BELOW_BYTES
+            size = estimated_bytes(df)
         except Exception:
-            small = False
-        if small:
-            df = df.repartition(spark.sparkContext.defaultParallelism)
+            size = SPREAD_BELOW_BYTES
+        if size < SPREAD_BELOW_BYTES:
+            tasks = min(spark.sparkContext.defaultParallelism, -(-size // SPREAD_BYTES_PER_TASK))
+            if tasks > 1:
+                df = df.repartition(tasks)
     return df
 
 
