@@ -416,3 +416,25 @@ def stage_conversion(snapshot: DataFrame, horizon: int = 3, won_stage: str = "6-
     return out.withColumn("conversion_rate",
                           F.round(F.col("won_within_horizon") / F.col("open_opportunities"), 6))
 
+
+def quarter_end_pipeline(snapshot: DataFrame) -> DataFrame:
+    """Pipeline per fiscal quarter end and stage, with the same stage one quarter end earlier.
+
+    Keeps the snapshot rows of months that close a fiscal quarter, counts
+    opportunities and sums their forecast per stage, then looks one quarter
+    back per stage. The look-back runs on the aggregated rows (stages x
+    quarters), never on opportunity rows.
+    """
+    q_end = F.col("fiscal_quarter_end_date")
+    at_close = snapshot.filter(F.col(MONTH) == q_end)
+    per_stage = (at_close.groupBy(q_end.alias("quarter_end_date"), "stage_name")
+                 .agg(F.count(F.lit(1)).alias("opportunities"),
+                      F.sum("forecast_sales_acv").alias("forecast_sales_acv")))
+    w = Window.partitionBy("stage_name").orderBy("quarter_end_date")
+    prev_end = F.lag("quarter_end_date").over(w)
+    prev_acv = F.lag("forecast_sales_acv").over(w)
+    expected_prev = F.last_day(F.add_months(F.col("quarter_end_date"), -3))
+    return per_stage.select(
+        "quarter_end_date", "stage_name", "opportunities", "forecast_sales_acv",
+        F.when(prev_end == expected_prev, prev_acv).alias("prior_quarter_forecast_sales_acv"))
+

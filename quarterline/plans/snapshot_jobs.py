@@ -171,3 +171,8 @@ def stage_conversion(spark: SparkSession, base: str, path: str | None = None) ->
     """Three-month win rate of open opportunities by month end and stage, from the stored snapshot."""
     return S.stage_conversion(_snapshot(spark, base, path))
 
+
+def quarter_end_pipeline(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Opportunities and forecast per fiscal quarter end and stage, against the previous quarter end."""
+    return S.quarter_end_pipeline(_snapshot(spark, base, path))
+

@@ -172,3 +172,27 @@ def test_stage_conversion_against_a_plain_python_count(spark):
             c[0] += 1
             c[1] += int(later)
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_quarter_end_pipeline_against_plain_python(spark):
+    # made-up snapshot rows at month ends; fiscal quarters end in October, January, April and July
+    rows = []
+    for m, qe in [("2021-09-30", "2021-10-31"), ("2021-10-31", "2021-10-31"), ("2021-11-30", "2022-01-31"),
+                  ("2022-01-31", "2022-01-31"), ("2022-07-31", "2022-07-31")]:
+        for k, stage, acv in [("o1", "s1", "10.00"), ("o2", "s1", "5.50"), ("o3", "s2", None)]:
+            if k == "o3" and m == "2022-01-31":
+                continue
+            rows.append((k, d(m), d(qe), stage, money(acv) if acv else None))
+    snap = spark.createDataFrame(rows, "opportunity_hashkey string, fiscal_month_end_date date, "
+                                       "fiscal_quarter_end_date date, stage_name string, "
+                                       "forecast_sales_acv decimal(18,2)")
+    got = {(r["quarter_end_date"], r["stage_name"]): (r["opportunities"], r["forecast_sales_acv"],
+                                                      r["prior_quarter_forecast_sales_acv"])
+           for r in S.quarter_end_pipeline(snap).collect()}
+    assert got == {
+        (d("2021-10-31"), "s1"): (2, money("15.50"), None),
+        (d("2021-10-31"), "s2"): (1, None, None),
+        (d("2022-01-31"), "s1"): (2, money("15.50"), money("15.50")),
+        (d("2022-07-31"), "s1"): (2, money("15.50"), None),
+        (d("2022-07-31"), "s2"): (1, None, None),
+    }
