@@ -43,18 +43,21 @@ class Words:
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Words between ASCII white space; with ``lower``, A-Z become a-z. A NULL text has no words."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    lists = pc.ascii_split_whitespace(texts)
     encoded = lists.flatten().dictionary_encode()
-    codes = encoded.indices.to_numpy(zero_copy_only=False)
+    codes, distinct = encoded.indices.to_numpy(zero_copy_only=False), encoded.dictionary
+    if lower:
+        merged = pc.ascii_lower(distinct).dictionary_encode()
+        codes, distinct = merged.indices.to_numpy(zero_copy_only=False)[codes], merged.dictionary
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
     # White space at either end of a text leaves an empty word there.
-    empty = pc.index(encoded.dictionary, "").as_py()
+    empty = pc.index(distinct, "").as_py()
     if empty >= 0:
         kept = codes != empty
         before = np.concatenate([[0], np.cumsum(kept)])
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        return Words(encoded.dictionary, codes[kept], before[ends])
-    return Words(encoded.dictionary, codes, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64))
+        return Words(distinct, codes[kept], before[ends])
+    return Words(distinct, codes, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64))
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
