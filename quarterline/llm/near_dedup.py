@@ -90,16 +90,22 @@ def _keep_likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of two blocks of members each to the likely pairs of members that are in different groups."""
+    """Batches of two blocks of members each to the likely pairs of members that are in different groups.
+
+    A pair that shares several bands is compared under the first of them only.
+    """
     for batch in batches:
         found = [np.empty((0, 2), np.int64)]
-        for left, right in zip(batch.column("left"), batch.column("right")):
+        for band, left, right in zip(batch.column("band").to_pylist(), batch.column("left"), batch.column("right")):
             left, right = left.values, right.values
             of = lambda block, name: block.field(name).to_numpy(zero_copy_only=False)
             size_a, size_b = of(left, "shingles")[:, None], of(right, "shingles")[None, :]
             open_pairs = of(left, "component")[:, None] != of(right, "component")[None, :]
             open_pairs &= 100 * np.minimum(size_a, size_b) >= SIMILARITY * np.maximum(size_a, size_b)
             a, b = np.nonzero(open_pairs)
+            bands = [block.field("bands").flatten().to_numpy(zero_copy_only=False).reshape(len(block), -1) for block in (left, right)]
+            first = (bands[0][a, :band] != bands[1][b, :band]).all(axis=1)
+            a, b = a[first], b[first]
             if len(a):
                 alive = likely_similar(_signatures(left.field("signature")), _signatures(right.field("signature")), a, b)
                 pairs = np.stack([of(left, "class")[a[alive]], of(right, "class")[b[alive]]], axis=1)
@@ -144,7 +150,7 @@ def _links(profiles: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
                .select(F.col(ROW).alias("class"), F.posexplode("bands").alias("band", "value")))
     sizes = members.groupBy(bucket).agg(F.count("*").alias("members")).filter("members > 1")
     members = staged(members.join(sizes, bucket), "candidates")
-    signatures = (profiles.select(F.col(ROW).alias("class"), "shingles", "signature")
+    signatures = (profiles.select(F.col(ROW).alias("class"), "shingles", "bands", "signature")
                   .join(broadcast_checked(staged(members.select("class").distinct(), "candidate-classes")), "class", "left_semi"))
     signatures = staged(signatures, "candidate-signatures")
 
@@ -155,7 +161,7 @@ def _links(profiles: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     spokes = members.join(centres, bucket).filter("a <> class").select("a", F.col("class").alias("b")).distinct()
     right = spokes.join(signatures.select(F.col("class").alias("b"), F.col("signature").alias("right"), F.col("shingles").alias("n")), "b")
     near_size = 100 * F.least("n", "shingles") >= SIMILARITY * F.greatest("n", "shingles")
-    both = (right.join(signatures.withColumnsRenamed({"class": "a", "signature": "left"}), "a").filter(near_size)
+    both = (right.join(signatures.select(F.col("class").alias("a"), F.col("signature").alias("left"), "shingles"), "a").filter(near_size)
             .select("a", "b", "left", "right"))
     first = _verified(both.mapInArrow(_keep_likely, "a long, b long"), docs)
 
@@ -165,12 +171,12 @@ def _links(profiles: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
     blocks = (grouped.join(mixed.select(bucket), bucket).join(signatures, "class")
               .withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")))
               .groupBy(*bucket, "blocks", "block")
-              .agg(F.collect_list(F.struct("class", "component", "shingles", "signature")).alias("left")))
+              .agg(F.collect_list(F.struct("class", "component", "shingles", "bands", "signature")).alias("left")))
     blocks = staged(blocks, "blocks")
-    single = blocks.filter("blocks = 1").select("left", F.col("left").alias("right"))
+    single = blocks.filter("blocks = 1").select("band", "left", F.col("left").alias("right"))
     several = blocks.filter("blocks > 1")
     other = several.select(*bucket, F.col("block").alias("other"), F.col("left").alias("right"))
-    pairs = single.unionByName(several.join(other, bucket).filter("block <= other").select("left", "right"))
+    pairs = single.unionByName(several.join(other, bucket).filter("block <= other").select("band", "left", "right"))
     second = _verified(pairs.mapInArrow(_compare_blocks, "a long, b long"), docs)
     return first.unionByName(second)
 
