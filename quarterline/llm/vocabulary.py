@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # At most so many words are sent to every task.
-FREQUENT_WORDS = 500_000
+FREQUENT_WORDS = 300_000
 
 
 def exploded_words(docs: DataFrame, text: Column) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Text bytes handled at once within a task; one longer text is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -74,6 +74,8 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str, size: int = SLICE_B
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+                # Arrow would keep what the last slice needed.
+                pa.default_memory_pool().release_unused()
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
