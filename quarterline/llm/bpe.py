@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarterline.llm.rows import ROW, numbered, staged, table
-from quarterline.llm.vocabulary import FREQUENT_WORDS, exploded_words, frequent
+from quarterline.llm.vocabulary import FREQUENT_WORDS, frequent, word_counts
 from quarterline.llm.words import WordEncoder, gather, slices, split_words, tokenizer_json
 
 WORDS_AT_ONCE = 20_000
@@ -40,8 +40,7 @@ def _encode_words(tokenizer):
 
 def word_table(docs: DataFrame, tokenizer) -> DataFrame:
     """Every distinct word of column ``text`` with its count and its ids."""
-    counts = exploded_words(docs.select("text"), F.col("text")).groupBy("word").agg(F.count("*").alias("n"))
-    return staged(counts.mapInArrow(_encode_words(tokenizer), "word string, n long, ids array<int>"), "word-ids")
+    return staged(word_counts(docs).mapInArrow(_encode_words(tokenizer), "word string, n long, ids array<int>"), "word-ids")
 
 
 class _Known:

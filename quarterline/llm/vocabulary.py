@@ -7,17 +7,36 @@ find their entry through a join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterline.llm.words import slices, split_words
+
 # At most so many words are sent to every task.
 FREQUENT_WORDS = 300_000
 
 
-def exploded_words(docs: DataFrame, text: Column) -> DataFrame:
-    """One row per word of ``text``, between ASCII white space, beside the other columns of ``docs``."""
-    words = F.split(text, r"[\x20\x09-\x0D]+")
-    return docs.withColumn("word", F.explode(words)).filter("word <> ''")
+def _count_words(lower: bool):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = split_words(batch.column("text"), lower)
+            times = np.bincount(words.codes, minlength=len(words.distinct))
+            used = np.flatnonzero(times)
+            yield pa.record_batch([words.distinct.take(pa.array(used)).cast(pa.string()), pa.array(times[used])], names=["word", "n"])
+
+    return count
+
+
+def word_counts(docs: DataFrame, lower: bool = False) -> DataFrame:
+    """(word, n) of every word of column ``text``, between ASCII white space.
+
+    Words are merged within each task first, so a common word is shuffled once per task.
+    """
+    return docs.select("text").mapInArrow(_count_words(lower), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequent(table: DataFrame, count_col: str, limit: int = FREQUENT_WORDS) -> DataFrame:
