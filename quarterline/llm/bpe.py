@@ -133,8 +133,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col:
                               .sort_by([("n", "descending"), ("word", "ascending")]).drop_columns(["n"]))
 
     others = (source.select(ROW, "text").mapInArrow(_other_words(known), f"{ROW} long, nth int, word string")
-              .join(words.select("word", "ids"), "word")
-              .groupBy(ROW).agg(F.sort_array(F.collect_list(F.struct("nth", "ids"))).alias("others")))
+              .join(words.select("word", "ids"), "word").select(ROW, "nth", "ids")
+              # A text's words are spread over all partitions here: grouping before the shuffle would only make rows longer.
+              .repartition(ROW).groupBy(ROW).agg(F.sort_array(F.collect_list(F.struct("nth", "ids"))).alias("others")))
     id_type = source.schema["id"].dataType.simpleString()
     coded = source.mapInArrow(_coded(known), f"{ROW} long, id {id_type}, words long, codes binary")
     joined = coded.join(others, ROW, "left").select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarterline.llm.words import slices, split_words
 
 # At most so many words are sent to every task.
-FREQUENT_WORDS = 300_000
+FREQUENT_WORDS = 400_000
 
 
 def _count_words(lower: bool):
