@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from quarterline.llm.rows import ROW, numbered, staged, table
 from quarterline.llm.vocabulary import FREQUENT_WORDS, frequent, word_counts
-from quarterline.llm.words import WordEncoder, gather, slices, split_words, tokenizer_json
+from quarterline.llm.words import gather, slices, split_words, tokenizer_json, worker_encoder
 
 WORDS_AT_ONCE = 20_000
 
@@ -28,7 +28,7 @@ def _encode_words(tokenizer):
     """Batches of (word, n) to (word, n, ids)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = worker_encoder(tokenizer.value)
         for batch in batches:
             for at in range(0, batch.num_rows, WORDS_AT_ONCE):
                 part = batch.slice(at, WORDS_AT_ONCE)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterline.llm.rows import staged, table
-from quarterline.llm.words import WordEncoder, slices, tokenizer_json
+from quarterline.llm.words import slices, tokenizer_json, worker_encoder
 
 CAPACITY = 4096
 # Token written after each document.
@@ -116,7 +116,7 @@ def _cut(tokenizer, capacity: int):
     """Batches of (id, text) to pieces, each numbered within its task and length."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = worker_encoder(tokenizer.value)
         seen = np.zeros(capacity + 1, np.int64)
         task = TaskContext.get().partitionId()
         for batch in slices(batches, "text"):

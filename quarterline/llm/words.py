@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -138,3 +139,9 @@ class WordEncoder:
         lengths = self.starts[place + 1] - starts
         before = np.concatenate([[0], np.cumsum(lengths)])
         return gather(self.ids, starts, lengths), before[words.starts]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    return WordEncoder(tokenizer)
