@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound for an explicit broadcast: a side must fit in every executor.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Upper bound for an explicit broadcast: a side must fit in every executor, and stored bytes grow severalfold in memory.
+DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -77,6 +77,21 @@ FACT_COLUMNS = QUARTER_COLUMNS + CONTEXT_COLUMNS + [
     "arb_flag", "rounded_legacy_terms_months", "rounded_legacy_terms_quarters", "amount_change",
     "sw_percent", "new_sw_support", "new_amount", "multi_year", "arb_amount",
 ]
+# Types of the stored fact, which an empty one can't tell by itself.
+FACT_SCHEMA = (
+    "fiscal_year string, fiscal_quarter string, fiscal_quarter_start_date date, fiscal_quarter_end_date date, "
+    "trans_crm_opportunity string, end_user_name string, opp_account_id string, opportunity_id string, "
+    "opp_type string, opportunity_name string, transaction_type string, po_number string, trandate date, "
+    "tranid string, transaction_id bigint, transaction_line_id bigint, item_key bigint, product_key bigint, "
+    "item_id string, crm_product_id string, subtype string, type_name string, saas_product_family string, "
+    "item_full_name string, item_sales_description string, primary_use_case string, "
+    "secondary_use_cases string, product_family string, product_family_subtype_name string, "
+    "product_category string, sub_renewal string, supposed_to_be_sub_renewal string, "
+    "chart_of_account_full_name string, chart_of_accounts_type_name string, legacy_term_start_date date, "
+    "legacy_term_end_date date, amount_foreign decimal(30,15), arb_flag string, "
+    "rounded_legacy_terms_months int, rounded_legacy_terms_quarters int, amount_change string, "
+    "sw_percent decimal(30,15), new_sw_support decimal(30,15), new_amount decimal(30,15), multi_year string, "
+    "arb_amount decimal(30,15)")
 ACCOUNT_ATTRIBUTES = ["name", "industry", "industry_new", "account_geo", "account_segment"]
 
 
@@ -107,14 +122,18 @@ def resolve_short_ids(headers: DataFrame, opportunities: DataFrame, rules: Recur
 
 
 def enrich_headers(headers: DataFrame, opportunities: DataFrame, end_customers: DataFrame,
-                   start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                   start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END,
                    rules: RecurringRules = RULES) -> DataFrame:
-    """Headers dated in ``[start, end]`` with resolved opportunity and end customer.
+    """Headers dated in ``[start, end]`` with resolved opportunity and end customer; None leaves a side open.
 
     Runs on headers, which are far fewer than lines, so the opportunity and
     end-customer joins never touch line rows.
     """
-    h = headers.filter(F.col("trandate").between(F.lit(start), F.lit(end))).select(
+    if start:
+        headers = headers.filter(F.col("trandate") >= F.lit(start))
+    if end:
+        headers = headers.filter(F.col("trandate") <= F.lit(end))
+    h = headers.filter("trandate IS NOT NULL").select(
         "transaction_key", "tranid", "transaction_type", "crm_opportunity", "end_user_key", "trandate")
     h = resolve_short_ids(h, opportunities, rules)
     opp = opportunities.select(
@@ -145,7 +164,7 @@ def ledger_dimension(ledger: DataFrame) -> DataFrame:
 
 def enrich_lines(lines: DataFrame, headers: DataFrame, opportunities: DataFrame, items: DataFrame,
                  ledger: DataFrame, end_customers: DataFrame,
-                 start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                 start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END,
                  rules: RecurringRules = RULES) -> DataFrame:
     """Every line whose header is dated in ``[start, end]``, with its context columns.
 
@@ -274,7 +293,7 @@ def price_lines(enriched: DataFrame, rates: DataFrame, cal: FiscalCalendar | Non
 
 def quarterly_billings(lines: DataFrame, headers: DataFrame, opportunities: DataFrame, items: DataFrame,
                        ledger: DataFrame, end_customers: DataFrame, rates: DataFrame,
-                       start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                       start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END,
                        cal: FiscalCalendar | None = None, rules: RecurringRules = RULES) -> DataFrame:
     """The billings fact over every quarter in ``[start, end]`` in one pass (46 columns)."""
     return keyed_billings(lines, headers, opportunities, items, ledger, end_customers, rates, start, end, cal,
@@ -283,7 +302,7 @@ def quarterly_billings(lines: DataFrame, headers: DataFrame, opportunities: Data
 
 def keyed_billings(lines: DataFrame, headers: DataFrame, opportunities: DataFrame, items: DataFrame,
                    ledger: DataFrame, end_customers: DataFrame, rates: DataFrame,
-                   start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                   start: dt.date | None = DEFAULT_START, end: dt.date | None = DEFAULT_END,
                    cal: FiscalCalendar | None = None, rules: RecurringRules = RULES) -> DataFrame:
     """The billings fact plus the ``transaction_key`` of each line's header."""
     enriched = enrich_lines(lines, headers, opportunities, items, ledger, end_customers, start, end, rules)
@@ -317,14 +336,15 @@ def term_schedule(lines: DataFrame, max_months: int | None = 100) -> DataFrame:
             .withColumn("split_index", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("no_of_splits"), F.lit(1))))))
 
 
-def anniversary_split(billable: DataFrame, accounts: DataFrame, cal: FiscalCalendar | None = None,
+def anniversary_split(billable: DataFrame, accounts: DataFrame | None = None, cal: FiscalCalendar | None = None,
                       max_months: int | None = 100) -> DataFrame:
     """Spread each billable line's ARB over its contract years (47 columns).
 
     Year k moves the transaction quarter k - 1 fiscal years forward. Every year
     carries the line's ARB except that a final part-year after year 1 carries
     what is left of ``new_amount``. Account attributes come from a left join
-    (duplicate account rows multiply, as they do downstream).
+    (duplicate account rows multiply, as they do downstream); without ``accounts``
+    there are none.
     """
     cal = cal or FiscalCalendar()
     sched = term_schedule(billable, max_months)
@@ -356,6 +376,8 @@ def anniversary_split(billable: DataFrame, accounts: DataFrame, cal: FiscalCalen
         "amount_foreign", "rounded_legacy_terms_months", "rounded_legacy_terms_quarters",
         "sw_percent", "new_amount", "multi_year", "no_of_splits",
         split_arb.cast(MONEY).alias("arb_amount"), flag.alias("anniversary_flag"))
+    if accounts is None:
+        return df
     acct = accounts.select(F.col("account_id").alias("opp_account_id"), *ACCOUNT_ATTRIBUTES)
     out = df.join(acct, "opp_account_id", "left")
     cols = df.columns
@@ -363,13 +385,28 @@ def anniversary_split(billable: DataFrame, accounts: DataFrame, cal: FiscalCalen
     return out.select(*cols[:pos], *ACCOUNT_ATTRIBUTES, *cols[pos:])
 
 
-def account_quarter_arb(split: DataFrame, cal: FiscalCalendar | None = None) -> DataFrame:
-    """Sum of split ARB per account (NULL its own group) and shifted fiscal quarter."""
-    return (split.groupBy(F.col("opp_account_id").alias("account_id"), "fiscal_quarter")
-            .agg(F.min("fiscal_year").alias("fiscal_year"),
-                 F.min("fiscal_quarter_start_date").alias("fiscal_quarter_start_date"),
-                 F.min("fiscal_quarter_end_date").alias("fiscal_quarter_end_date"),
-                 F.sum("arb_amount").alias("arb_amount"))
+def account_quarter_arb(split: DataFrame, accounts: DataFrame | None = None,
+                        cal: FiscalCalendar | None = None) -> DataFrame:
+    """Sum of split ARB per account (NULL its own group) and shifted fiscal quarter.
+
+    With ``accounts``, ``split`` comes without account attributes. The lines are
+    summed first, before they are shuffled, and only the sums are joined with the
+    accounts, so an account with very many lines costs no more than any other. An
+    account that appears twice counts twice, as if its lines had been joined.
+    """
+    cal = cal or FiscalCalendar()
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("account_id", "fiscal_quarter").agg(
+            F.min("fiscal_quarter_start_date").alias("fiscal_quarter_start_date"),
+            F.min("fiscal_quarter_end_date").alias("fiscal_quarter_end_date"),
+            F.sum("arb_amount").alias("arb_amount"))
+
+    sums = summed(split.withColumnRenamed("opp_account_id", "account_id"))
+    if accounts is not None:
+        sums = summed(sums.join(accounts.select("account_id"), "account_id", "left"))
+    return (sums.withColumn("fiscal_year", cal.fiscal_year_label(F.col("fiscal_quarter_start_date")))
+            .withColumn("arb_amount", F.col("arb_amount").cast("decimal(38,15)"))
             .select("account_id", "fiscal_year", "fiscal_quarter", "fiscal_quarter_start_date",
                     "fiscal_quarter_end_date", "arb_amount"))
 
@@ -503,15 +540,21 @@ def arr_quantiles_by_segment(arr: DataFrame, accuracy: int = 10000) -> DataFrame
     """Approximate median and 90th percentile of positive ARR per quarter and segment.
 
     ``percentile_approx`` is a mergeable sketch, so it aggregates partially on
-    the map side; ``accuracy`` bounds the rank error at 1 / accuracy.
+    the map side; ``accuracy`` bounds the rank error at 1 / accuracy. It works on
+    doubles, so its value is taken as a bound: the result is the smallest ARR of
+    the group that, as a double, reaches it.
     """
     rows = arr.filter(F.col("arr_amount") > 0).distinct()
-    return (rows.groupBy("fiscal_quarter", "account_segment")
-            .agg(F.count(F.lit(1)).alias("accounts"),
-                 F.percentile_approx("arr_amount", [0.5, 0.9], accuracy).alias("_p"))
-            .select("fiscal_quarter", "account_segment", "accounts",
-                    F.col("_p")[0].cast("decimal(38,15)").alias("p50"),
-                    F.col("_p")[1].cast("decimal(38,15)").alias("p90")))
+    group = ["fiscal_quarter", "account_segment"]
+    bounds = (rows.groupBy(group).agg(F.percentile_approx(F.col("arr_amount").cast("double"), [0.5, 0.9], accuracy).alias("_p"))
+              .select(F.col("fiscal_quarter").alias("_quarter"), F.col("account_segment").alias("_segment"), "_p"))
+    same = F.col("fiscal_quarter").eqNullSafe(F.col("_quarter")) & F.col("account_segment").eqNullSafe(F.col("_segment"))
+
+    def reaching(i: int) -> Column:
+        return F.min(F.when(F.col("arr_amount").cast("double") >= F.col("_p")[i], F.col("arr_amount"))).cast("decimal(38,15)")
+
+    return (rows.join(bounds, same).groupBy(group)
+            .agg(F.count(F.lit(1)).alias("accounts"), reaching(0).alias("p50"), reaching(1).alias("p90")))
 
 
 def arr_by_segment_geo(arr: DataFrame) -> DataFrame:

@@ -73,6 +73,17 @@ PERIOD_COLUMNS = ["fiscal_quarter_start_date", "fiscal_quarter_end_date", "fisca
 SNAPSHOT_COLUMNS = [KEY, "opportunity_id", "created_date", "dv_hard_deleted_date", *PERIOD_COLUMNS,
                     *FILLED, "rowtype"]
 
+# Types of the stored snapshot, which an empty one can't tell by itself.
+SNAPSHOT_SCHEMA = (
+    "opportunity_hashkey string, opportunity_id string, created_date date, dv_hard_deleted_date date, "
+    "fiscal_quarter_start_date date, fiscal_quarter_end_date date, fiscal_month_start_date date, "
+    "fiscal_month_end_date date, date_key int, fiscal_month string, fiscal_mo_end_ind string, "
+    "load_date_timestamp timestamp_ntz, last_modified_timestamp timestamp_ntz, system_modstamp timestamp_ntz, "
+    "name string, sourced_by string, stage_name string, type string, lead_source string, close_date date, "
+    "forecast_sales_acv decimal(18,2), influenced_by string, influenced_value_customer_success decimal(18,2), "
+    "influenced_value_marketing decimal(18,2), influenced_value_partner decimal(18,2), "
+    "influenced_value_sdr decimal(18,2), account_id string, owner_id string, rowtype string")
+
 # Version order: latest load, then latest system stamp, then latest change.
 VERSION_ORDER = ["load_date", "system_modstamp", "last_modified_date"]
 
@@ -195,8 +206,13 @@ def period_columns(month_end: Column, cal: FiscalCalendar) -> dict[str, Column]:
 
 
 def entity_period_spine(lifespans: DataFrame, rng: SnapshotRange, cal: FiscalCalendar | None = None) -> DataFrame:
-    """One row per entity and month end in range with creation month <= M < deletion month."""
+    """One row per entity and month end in range with creation month <= M < deletion month.
+
+    An entity without a creation or deletion month has no rows.
+    """
     cal = cal or FiscalCalendar()
+    # greatest() and least() skip NULLs, so such an entity would live from or to the range's bound.
+    lifespans = lifespans.dropna(subset=["created_month_end", "deleted_month_end"])
     lo = F.greatest(F.trunc("created_month_end", "month"), F.lit(rng.first_month_start))
     hi = F.least(F.lit(rng.last_month_start), F.add_months(F.trunc("deleted_month_end", "month"), -1))
     starts = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
@@ -309,13 +325,15 @@ def snapshot_delta(snapshot: DataFrame, sat: DataFrame, hub: DataFrame, as_of: d
 
     Seed rows (the stored rows at the mark, read by partition) act as versions
     of the mark month with priority 1, treated as not deleted; they keep their
-    values and row type. New versions have priority 2.
+    values and row type. New versions have priority 2. Months count from the mark,
+    so a deletion earlier in the mark month, loaded after it, leaves the seed row
+    in place for its date to be stamped.
     """
     cal = cal or FiscalCalendar()
     mark = high_water_mark(snapshot)
     window_end = previous_month_end(as_of)
     new_sat = incremental_window(snapshot, sat, as_of, mark)
-    versions = satellite_versions(new_sat, hub, mark.replace(day=1), window_end)
+    versions = satellite_versions(new_sat, hub, mark, window_end)
     months = version_months(versions)
     new_latest = latest_per_period(versions, months)
     seed = snapshot.filter(F.col(MONTH) == F.lit(mark))

@@ -97,12 +97,17 @@ def annualize_billings(spark: SparkSession, base: str) -> DataFrame:
 
 # -- the fact ----------------------------------------------------------------
 
-def billings(t: Tables, start: dt.date = R.DEFAULT_START, end: dt.date = R.DEFAULT_END) -> DataFrame:
+def billings(t: Tables, start: dt.date | None = R.DEFAULT_START, end: dt.date | None = R.DEFAULT_END) -> DataFrame:
     """The billings fact computed from the input tables."""
     return R.quarterly_billings(t[LINES], t[HEADERS], t[OPPORTUNITIES], t[ITEMS], t[LEDGER],
                                 t[END_CUSTOMERS], t[RATES], start, end)
 
 
+def all_billable(t: Tables) -> DataFrame:
+    """Billable lines of any date; what counts for ARR follows from the as-of date alone."""
+    return R.billable_lines(billings(t, None, None))
+
+
 def quarterly_billings(spark: SparkSession, base: str) -> DataFrame:
     return billings(_t(spark, base))
 
@@ -113,7 +118,7 @@ def billable_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def fact_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored billings fact at ``path``, partitioned by quarter end."""
-    return StoredTable(spark, path, FACT_PARTITION, R.FACT_COLUMNS)
+    return StoredTable(spark, path, FACT_PARTITION, R.FACT_COLUMNS, R.FACT_SCHEMA)
 
 
 def _quarter_end(d: dt.date, cal: FiscalCalendar) -> dt.date:
@@ -193,7 +198,8 @@ def anniversary_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def account_quarter_arb(spark: SparkSession, base: str) -> DataFrame:
-    return R.account_quarter_arb(anniversary_split(spark, base))
+    t = _t(spark, base)
+    return R.account_quarter_arb(R.anniversary_split(R.billable_lines(billings(t))), t[ACCOUNTS])
 
 
 def arr_from(billable: DataFrame, t: Tables, as_of: dt.date) -> DataFrame:
@@ -203,13 +209,13 @@ def arr_from(billable: DataFrame, t: Tables, as_of: dt.date) -> DataFrame:
     earliest quarter before the rolling sum is planned, and reading it from
     the staged table spares a second run of the whole billing chain.
     """
-    arb = stage(R.account_quarter_arb(split_from(billable, t)), run_dir(t.spark, "account_quarter_arb"))
+    arb = stage(R.account_quarter_arb(R.anniversary_split(billable), t[ACCOUNTS]), run_dir(t.spark, "account_quarter_arb"))
     return R.account_arr(arb, t[ACCOUNTS], as_of)
 
 
 def account_arr(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, base)
-    return arr_from(R.billable_lines(billings(t)), t, as_of)
+    return arr_from(all_billable(t), t, as_of)
 
 
 def arr_from_raw_lines(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -233,7 +239,7 @@ def classify_new_existing(spark: SparkSession, base: str, as_of: dt.date = DEFAU
 
 def _staged_billable(t: Tables) -> DataFrame:
     """Billable lines written once and read back, since ARR and classification both read them."""
-    return stage(R.billable_lines(billings(t)), run_dir(t.spark, "billable_lines"))
+    return stage(all_billable(t), run_dir(t.spark, "billable_lines"))
 
 
 def quarter_close_refresh(spark: SparkSession, base: str, fact_path: str, as_of: dt.date,
@@ -265,7 +271,7 @@ def billings_by_quarter_family(spark: SparkSession, base: str) -> DataFrame:
 
 def _arr(spark: SparkSession, base: str, as_of: dt.date) -> DataFrame:
     t = _t(spark, base)
-    return arr_from(R.billable_lines(billings(t)), t, as_of)
+    return arr_from(all_billable(t), t, as_of)
 
 
 def top_accounts_by_arr(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

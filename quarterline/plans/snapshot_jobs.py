@@ -29,7 +29,7 @@ def _t(spark: SparkSession, base: str) -> Tables:
 
 def snapshot_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored snapshot at ``path``, partitioned by month end."""
-    return StoredTable(spark, path, S.MONTH, S.SNAPSHOT_COLUMNS)
+    return StoredTable(spark, path, S.MONTH, S.SNAPSHOT_COLUMNS, S.SNAPSHOT_SCHEMA)
 
 
 # -- steps of the full job ---------------------------------------------------
@@ -105,11 +105,11 @@ def snapshot_delta(spark: SparkSession, base: str, path: str, as_of: dt.date = D
 
 
 def staged_delta(spark: SparkSession, base: str, path: str, as_of: dt.date = DEFAULT_AS_OF,
-                 sat: DataFrame | None = None) -> DataFrame:
+                 sat: DataFrame | None = None, fill: str = "column") -> DataFrame:
     """The delta written to its own folder and read back, before the stored table changes."""
     t = _t(spark, base)
     sat = t[SATELLITE] if sat is None else sat
-    delta = S.snapshot_delta(snapshot_table(spark, path).read(), sat, t[HUB], as_of)
+    delta = S.snapshot_delta(snapshot_table(spark, path).read(), sat, t[HUB], as_of, fill=fill)
     return stage(delta, run_dir(spark, "snapshot_delta"))
 
 
@@ -131,14 +131,14 @@ def backfill_deletes(spark: SparkSession, path: str, delta: DataFrame) -> DataFr
 
 
 def refresh(spark: SparkSession, base: str, path: str, as_of: dt.date = DEFAULT_AS_OF,
-            sat: DataFrame | None = None) -> DataFrame:
-    """Monthly incremental refresh of the stored snapshot at ``path``.
+            sat: DataFrame | None = None, fill: str = "column") -> DataFrame:
+    """Monthly incremental refresh of the stored snapshot at ``path``, filled as it was built.
 
     Order matters for repeatability: the delta is staged before anything is
     written, deletions are stamped on history next, and the new months are
     published last, which moves the mark.
     """
-    delta = staged_delta(spark, base, path, as_of, sat)
+    delta = staged_delta(spark, base, path, as_of, sat, fill)
     backfill_deletes(spark, path, delta)
     return publish_delta(spark, path, delta)
 
@@ -150,29 +150,33 @@ def opportunity_state_as_of(spark: SparkSession, base: str, at: str = DEFAULT_AT
     return S.state_as_of(t[SATELLITE], t[HUB], at)
 
 
-def _snapshot(spark: SparkSession, base: str, path: str | None) -> DataFrame:
+def _snapshot(spark: SparkSession, base: str, path: str | None, rng: S.SnapshotRange = FULL) -> DataFrame:
     if path:
         return snapshot_table(spark, path).read()
     t = _t(spark, base)
-    return S.snapshot_full(t[SATELLITE], t[HUB], FULL)
+    return S.snapshot_full(t[SATELLITE], t[HUB], rng)
 
 
-def month_end_forecast_by_stage(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+def month_end_forecast_by_stage(spark: SparkSession, base: str, path: str | None = None,
+        rng: S.SnapshotRange = FULL) -> DataFrame:
     """Forecast by stage from the stored snapshot at ``path`` (or a fresh rebuild)."""
-    return S.month_end_forecast_by_stage(_snapshot(spark, base, path))
+    return S.month_end_forecast_by_stage(_snapshot(spark, base, path, rng))
 
 
-def stage_moves_month_over_month(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+def stage_moves_month_over_month(spark: SparkSession, base: str, path: str | None = None,
+        rng: S.SnapshotRange = FULL) -> DataFrame:
     """Stage moves between consecutive month ends of the stored snapshot (or a fresh rebuild)."""
-    return S.stage_moves(_snapshot(spark, base, path))
+    return S.stage_moves(_snapshot(spark, base, path, rng))
 
 
-def stage_conversion(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+def stage_conversion(spark: SparkSession, base: str, path: str | None = None,
+        rng: S.SnapshotRange = FULL) -> DataFrame:
     """Three-month win rate of open opportunities by month end and stage, from the stored snapshot."""
-    return S.stage_conversion(_snapshot(spark, base, path))
+    return S.stage_conversion(_snapshot(spark, base, path, rng))
 
 
-def quarter_end_pipeline(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+def quarter_end_pipeline(spark: SparkSession, base: str, path: str | None = None,
+        rng: S.SnapshotRange = FULL) -> DataFrame:
     """Opportunities and forecast per fiscal quarter end and stage, against the previous quarter end."""
-    return S.quarter_end_pipeline(_snapshot(spark, base, path))
+    return S.quarter_end_pipeline(_snapshot(spark, base, path, rng))
 

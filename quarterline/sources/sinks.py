@@ -71,11 +71,13 @@ def _ddl(df: DataFrame, partition_col: str) -> str:
 class StoredTable:
     """A Parquet table at ``path``, partitioned by one column."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str, columns: Sequence[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_col: str, columns: Sequence[str] | None = None,
+                 schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_col = partition_col
         self.columns = list(columns) if columns else None
+        self.schema = schema
 
     # -- reading ----------------------------------------------------------------
     def exists(self) -> bool:
@@ -85,8 +87,9 @@ class StoredTable:
         return p.getFileSystem(conf).exists(p)
 
     def read(self) -> DataFrame:
-        """The stored rows, columns in the table's own order."""
-        df = self.spark.read.parquet(self.path)
+        """The stored rows, columns in the table's own order; an empty table needs its ``schema``."""
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        df = reader.parquet(self.path)
         return df.select(*self.columns) if self.columns else df
 
     def partitions(self) -> list:
@@ -146,10 +149,13 @@ class StoredTable:
             others = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                                for f in like.schema.fields if f.name != self.partition_col)
             value_type = like.schema[self.partition_col].dataType.simpleString()
+            typed = value_type.upper() if value_type in ("date", "timestamp") else ""
+            stored = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
             for v in values:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.partition_col}` = CAST('{v}' AS {value_type})) "
-                    f"SELECT {others} WHERE FALSE")
+                if f"{self.partition_col}={v}" in stored:
+                    self.spark.sql(
+                        f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.partition_col}` = {typed}'{v}') "
+                        f"SELECT {others} WHERE FALSE")
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
