@@ -94,7 +94,7 @@ class WordEncoder:
     kept are bounded by ``max_words``; beyond it the table starts anew.
     """
 
-    def __init__(self, tokenizer: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer: str, max_words: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
