@@ -122,13 +122,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of (a, b, left, right) to the pairs (a, b) whose full sets are similar."""
-    for batch in batches:
-        linked = []
-        for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
-            left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-            shared = len(np.intersect1d(left, right, assume_unique=True))
-            linked.append(100 * shared >= SIMILARITY * (len(left) + len(right) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    for whole in batches:
+        for at in range(0, whole.num_rows, 200):
+            batch, linked = whole.slice(at, 200), []
+            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
+                left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+                shared = len(np.intersect1d(left, right, assume_unique=True))
+                linked.append(100 * shared >= SIMILARITY * (len(left) + len(right) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
