@@ -32,7 +32,8 @@ def _encode_words(tokenizer):
         for batch in batches:
             for at in range(0, batch.num_rows, WORDS_AT_ONCE):
                 part = batch.slice(at, WORDS_AT_ONCE)
-                ids = pa.array(encoder.word_ids(part.column("word").to_pylist()), pa.list_(pa.int32()))
+                ids, starts = encoder.word_ids(part.column("word"))
+                ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.record_batch([part.column("word"), part.column("n"), ids], names=["word", "n", "ids"])
 
     return encode

@@ -27,6 +27,8 @@ from quarterline.llm.words import WordEncoder, slices, tokenizer_json
 CAPACITY = 4096
 # Token written after each document.
 END_ID = 1
+# Text bytes encoded at once: the more, the fewer words are looked up again.
+TEXT_BYTES = 12 << 20
 
 PIECES = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("task", pa.int32()), ("nth", pa.int64())])
@@ -119,7 +121,7 @@ def _cut(tokenizer, capacity: int):
         encoder = WordEncoder(tokenizer.value)
         seen = np.zeros(capacity + 1, np.int64)
         task = TaskContext.get().partitionId()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, starts = encoder.encode(batch.column("text"))
             doc, piece, begin, length, crc = [], [], [], [], []
             for i, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -88,53 +89,91 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 class WordEncoder:
     """Token ids of texts; a word is encoded when it is first met and then looked up.
 
-    White space never joins a token in the tokenizers that this serves (those
-    that drop it), so a text's ids are those of its words in order. The words
-    kept are bounded by ``max_words``; beyond it the table starts anew.
+    This serves tokenizers that drop white space, ignore case and part letters
+    from marks, so a text's ids are those of its words in order, and a full stop
+    or comma after a word has its own. So ``Word``, ``word`` and ``word,`` are
+    encoded once. The words kept are bounded by ``max_words``; beyond it the
+    table starts anew.
     """
 
+    # Letters that no normal form joins with a neighbour and that have one lower-case letter each.
+    LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+    MARKS = [".", ","]
+
     def __init__(self, tokenizer: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.max_words = max_words
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self._clear()
 
     def _clear(self) -> None:
+        """Forget all words but the marks, which come first, after an empty one."""
         self.place: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
         self.starts = np.zeros(1 << 16, np.int64)
         self.used = 0
+        self._add(pa.array(["", *self.MARKS]))
 
-    def word_ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, encoded anew."""
-        return [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-
-    def _add(self, words: list[str]) -> None:
-        found = self.word_ids(words)
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ends = self.used + np.cumsum(lengths)
-        n = len(self.place)
-        if ends[-1] > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * int(ends[-1]))
-        if n + len(words) + 1 > len(self.starts):
-            self.starts = np.resize(self.starts, 2 * (n + len(words) + 1))
-        self.ids[self.used:ends[-1]] = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-        self.starts[n + 1:n + 1 + len(words)] = ends
-        self.used = int(ends[-1])
-        self.place.update(zip(words, range(n, n + len(words))))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters alone are encoded as one text: each ends with the next piece that ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_each(words)
+
+    def _add(self, words: pa.Array) -> None:
+        letters = pc.match_substring_regex(words, r"^\p{L}+$")
+        for part, encode in ((words.filter(letters), self._encode_letters), (words.filter(pc.invert(letters)), self._encode_each)):
+            new = part.to_pylist()
+            if not new:
+                continue
+            found, lengths = encode(new)
+            n, ends = len(self.place), self.used + np.cumsum(lengths)
+            if ends[-1] > len(self.ids):
+                self.ids = np.resize(self.ids, 2 * int(ends[-1]))
+            if n + len(new) + 1 > len(self.starts):
+                self.starts = np.resize(self.starts, 2 * (n + len(new) + 1))
+            self.ids[self.used:ends[-1]] = found
+            self.starts[n + 1:n + 1 + len(new)] = ends
+            self.used = int(ends[-1])
+            self.place.update(zip(new, range(n, n + len(new))))
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, starts) of distinct words: ``ids[starts[i]:starts[i + 1]]`` are the ids of word i."""
+        words = words.cast(pa.large_string())
+        marked = pc.match_substring_regex(words, f"[{self.LETTERS}][.,]$")
+        stems = pc.if_else(marked, pc.utf8_rtrim(words, "".join(self.MARKS)), words)
+        stems = pc.if_else(pc.match_substring_regex(stems, f"^[{self.LETTERS}]+$"), pc.utf8_lower(stems), stems).dictionary_encode()
+        if len(self.place) + len(stems.dictionary) > self.max_words:
+            self._clear()
+        names = stems.dictionary.to_pylist()
+        place = np.fromiter((self.place.get(w, -1) for w in names), np.int64, len(names))
+        if (new := place < 0).any():
+            self._add(stems.dictionary.filter(pa.array(new)))
+            place[new] = np.fromiter((self.place[names[i]] for i in np.flatnonzero(new).tolist()), np.int64, int(new.sum()))
+
+        # Each word is the run of its stem, then that of its mark or the empty word.
+        runs = np.zeros((len(words), 2), np.int64)
+        runs[:, 0] = place[stems.indices.to_numpy(zero_copy_only=False)]
+        for mark in self.MARKS:
+            runs[pc.and_(marked, pc.ends_with(words, mark)).to_numpy(zero_copy_only=False), 1] = self.place[mark]
+        begin = self.starts[runs]
+        lengths = self.starts[runs + 1] - begin
+        return gather(self.ids, begin.ravel(), lengths.ravel()), np.concatenate([[0], np.cumsum(lengths.sum(axis=1))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, starts): ``ids[starts[i]:starts[i + 1]]`` are the ids of text i."""
         words = split_words(texts)
-        distinct = words.distinct.to_pylist()
-        if len(self.place) + len(distinct) > self.max_words:
-            self._clear()
-        if new := [w for w in distinct if w not in self.place]:
-            self._add(new)
-        place = np.fromiter((self.place[w] for w in distinct), np.int64, len(distinct))[words.codes]
-        starts = self.starts[place]
-        lengths = self.starts[place + 1] - starts
+        ids, starts = self.word_ids(words.distinct)
+        lengths = np.diff(starts)[words.codes]
         before = np.concatenate([[0], np.cumsum(lengths)])
-        return gather(self.ids, starts, lengths), before[words.starts]
+        return gather(ids, starts[words.codes], lengths), before[words.starts]

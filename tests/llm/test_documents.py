@@ -10,11 +10,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarterline.llm import bpe, exact_dedup, language_model, licenses, near_dedup, packing, toxicity
+from quarterline.llm.words import WordEncoder, tokenizer_json
 
 SCHEMA = "doc_id long, text string, name string, score double, row long"
 
@@ -155,3 +157,14 @@ def test_empty_tables_give_empty_results(docs):
     for result in (exact_dedup.exact_groups(none), near_dedup.near_duplicate_groups(none), bpe.encode_documents(none),
                    packing.pack_documents(none), language_model.score_documents(none, F.lit(True)), licenses.scan_licenses(none)):
         assert result.count() == 0
+
+
+def test_words_with_marks_and_capitals_are_encoded_as_in_whole_texts():
+    # Texts made up for the test: letters that change length or form in lower case, marks in a row, special tokens.
+    texts = ["Hello, world. It's 3.5, é. É, H̱. x.. ,. . , İ. ß, don't. (a), 1. ª.", "", "中文. 中文, <|endoftext|>. a<|endoftext|>, b",
+             "y\u0000. '. ll 'll. 'LL, D'. ÿ. Ÿ, ŸA hello HELLO."]
+    encoder = WordEncoder(tokenizer_json())
+    for _ in range(2):  # the second time, every word is known
+        ids, starts = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [
+            e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
