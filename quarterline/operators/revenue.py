@@ -522,13 +522,12 @@ def _arr_accounts(arr: DataFrame) -> DataFrame:
 
 
 def top_accounts_by_arr(arr: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` accounts with the highest ARR per quarter.
+    """The ``k`` accounts with the highest ARR per quarter; only rows equal in every column count once.
 
     ``row_number() <= k`` lets Spark cut each quarter to its top rows on the
     map side (a window group limit) before the quarter's rows are shuffled.
     """
-    rows = arr.filter(F.col("account_id").isNotNull()).select(
-        "fiscal_quarter", "account_id", "name", "arr_amount").distinct()
+    rows = arr.filter(F.col("account_id").isNotNull()).distinct()
     w = Window.partitionBy("fiscal_quarter").orderBy(
         F.col("arr_amount").desc(), F.col("account_id").asc(), F.col("name").asc_nulls_first())
     return (rows.withColumn("arr_rank", F.row_number().over(w))

@@ -456,3 +456,47 @@ def quarter_end_pipeline(snapshot: DataFrame) -> DataFrame:
         "quarter_end_date", "stage_name", "opportunities", "forecast_sales_acv",
         F.when(prev_end == expected_prev, prev_acv).alias("prior_quarter_forecast_sales_acv"))
 
+
+
+def forecast_accuracy(snapshot: DataFrame, rng: SnapshotRange, won_stage: str = "6-Closed Won",
+                      lost_stage: str = "7-Closed Lost", cal: FiscalCalendar | None = None) -> DataFrame:
+    """Forecast at each quarter's first month end against the value won by its last, per owner.
+
+    Only quarters whose first and last month ends lie in ``rng`` count. An
+    opportunity belongs to its owner at the first month end, or at the last if it
+    wasn't there yet.
+    """
+    cal = cal or FiscalCalendar()
+    quarter_end, first_end = F.col("fiscal_quarter_end_date"), F.last_day("fiscal_quarter_start_date")
+    at = F.struct("owner_id", "stage_name", "forecast_sales_acv")
+    ends = (snapshot.filter((F.col(MONTH) == first_end) | (F.col(MONTH) == quarter_end))
+            .filter((first_end >= F.lit(rng.start)) & (quarter_end <= F.lit(rng.end)))
+            .groupBy(KEY, "fiscal_quarter_end_date")
+            .agg(F.max(F.when(F.col(MONTH) == first_end, at)).alias("first"), F.max(F.when(F.col(MONTH) == quarter_end, at)).alias("last")))
+    stage = F.col("first.stage_name")
+    rows = ends.select(
+        cal.fiscal_quarter_label(quarter_end).alias("fiscal_quarter"),
+        F.when(F.col("first").isNotNull(), F.col("first.owner_id")).otherwise(F.col("last.owner_id")).alias("owner_id"),
+        F.coalesce(~stage.isin(won_stage, lost_stage), F.lit(False)).alias("open"),
+        (F.col("last.stage_name").eqNullSafe(F.lit(won_stage)) & ~stage.eqNullSafe(F.lit(won_stage))).alias("won"),
+        F.col("first.forecast_sales_acv").alias("forecast"), F.col("last.forecast_sales_acv").alias("value"))
+
+    def total(which: Column, amount: str) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col(amount))), F.lit(0)).cast("decimal(28,2)")
+
+    is_open, won = F.col("open"), F.col("won")
+    return (rows.filter(is_open | won).groupBy("fiscal_quarter", "owner_id")
+            .agg(F.count(F.when(is_open, 1)).alias("open_opportunities"), total(is_open, "forecast").alias("forecast_acv"),
+                 total(won, "value").alias("won_acv"), total(won & is_open, "value").alias("won_from_open_acv")))
+
+
+def snapshot_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Rows in which a stored snapshot differs from a rebuilt one, with the names of the differing columns."""
+    keys = [KEY, MONTH]
+    columns = sorted(c for c in SNAPSHOT_COLUMNS if c not in keys)
+    old = stored.select(*keys, F.struct(*columns).alias("old"))
+    new = rebuilt.select(*keys, F.struct(*columns).alias("new"))
+    changed = F.concat_ws(",", *[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns])
+    difference = (F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "extra").when(changed != "", "changed"))
+    return (old.join(new, keys, "full").withColumn("difference", difference).filter(F.col("difference").isNotNull())
+            .select(*keys, "difference", F.when(F.col("difference") == "changed", changed).alias("changed_columns")))

@@ -180,3 +180,14 @@ def quarter_end_pipeline(spark: SparkSession, base: str, path: str | None = None
     """Opportunities and forecast per fiscal quarter end and stage, against the previous quarter end."""
     return S.quarter_end_pipeline(_snapshot(spark, base, path, rng))
 
+
+
+def forecast_accuracy(spark: SparkSession, base: str, path: str | None = None,
+        rng: S.SnapshotRange = FULL) -> DataFrame:
+    """Forecast at the first month end of each fiscal quarter against the value won by its last, per owner."""
+    return S.forecast_accuracy(_snapshot(spark, base, path, rng), rng)
+
+
+def snapshot_drift_audit(spark: SparkSession, base: str, path: str, rng: S.SnapshotRange = FULL) -> DataFrame:
+    """Differences between the stored snapshot at ``path`` and a rebuild, to decide when a rebuild is due."""
+    return S.snapshot_drift(snapshot_table(spark, path).read(), _snapshot(spark, base, None, rng))
