@@ -2,20 +2,23 @@
 
 Each tree cuts space by random hyperplanes, each at the median of a sample, down
 to small leaves. Every vector is filed under one leaf of each tree. A query
-walks all trees at once through one priority queue, which always opens the
-branch that lies nearest to the query, until it has met enough leaves. The
-vectors in these leaves are then ranked by their exact cosine.
+visits the leaves of all trees in order of their distance from it, and the
+vectors in these leaves are ranked by their exact cosine.
+
+How many leaves a query must visit depends on the vectors: on their number, and
+on how much structure they have. So some queries are first compared with all
+vectors, which shows how far down a query's order its true neighbours lie.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +28,14 @@ TREES = 24
 # At most so many vectors, chosen by hash, place the hyperplanes; every vector is filed.
 SAMPLE = 50_000
 LEAF_VECTORS = 64
-# Leaves that a query visits, over all trees. With these settings 50,000 vectors without any structure, the
-# hardest case, are searched with a recall of 0.95; larger tables of that kind need more visits.
+# No leaf holds fewer vectors of the sample, so that the trees stay small beside a large table.
+LEAF_SAMPLE = 16
+# Every query visits at least so many leaves, over all trees.
 VISITS = 400
+# At most so many queries, chosen by hash, are compared with all vectors; the visits are raised until these find
+# RECALL of their true neighbours. The recall of all queries differs from theirs by about 0.01.
+TRIALS = 300
+RECALL = 0.96
 
 
 @dataclass
@@ -51,19 +59,30 @@ class Forest:
             above = np.einsum("ij,ij->i", vectors[row], self.normals[at]) > self.cuts[at]
             node[row, tree] = np.where(above, self.right[at], self.left[at])
 
-    def search(self, vector: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves in order of the queue that all trees share."""
-        margins = self.normals @ vector - self.cuts
-        queue, found = [(0.0, root) for root in self.roots], []
-        while queue and len(found) < visits:
-            distance, node = heapq.heappop(queue)
-            while self.left[node] >= 0:
-                near, far = (self.right[node], self.left[node]) if margins[node] > 0 else (self.left[node], self.right[node])
-                # Squared distances to the planes crossed so far add up, as in a k-d tree.
-                heapq.heappush(queue, (distance + margins[node] ** 2, far))
-                node = near
-            found.append(int(node))
-        return found
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """[vectors, nodes]: squared distances to the planes between a vector and a node add up, as in a k-d tree."""
+        margins = vectors @ self.normals.T - self.cuts
+        total, level = np.zeros_like(margins), np.array(self.roots)
+        while len(level := level[self.left[level] >= 0]):
+            margin, left, right = margins[:, level], self.left[level], self.right[level]
+            total[:, left] = total[:, level] + np.maximum(margin, 0) ** 2
+            total[:, right] = total[:, level] + np.minimum(margin, 0) ** 2
+            level = np.concatenate([left, right])
+        return total
+
+    def search(self, vectors: np.ndarray, visits: int) -> np.ndarray:
+        """[vectors, visits]: the ``visits`` leaves nearest to each vector, or all if there are fewer."""
+        leaves = np.flatnonzero(self.left < 0)
+        if visits >= len(leaves):
+            return np.tile(leaves, (len(vectors), 1))
+        return np.concatenate([leaves[np.argpartition(self.distances(vectors[at:at + 32])[:, leaves], visits - 1)[:, :visits]]
+                               for at in range(0, len(vectors), 32)])
+
+    def visits_to_meet(self, vector: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each of ``others``, how many leaves ``vector`` visits until it has met it in one of the trees."""
+        distances = self.distances(vector[None])[0]
+        nearest = distances[self.leaves(others)].min(axis=1)
+        return np.searchsorted(np.sort(distances[self.left < 0]), nearest, side="right")
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -117,7 +136,7 @@ def _file(forest, visits: int | None):
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 units = _unit(_vectors(part.column("vector")))
-                found = forest.value.leaves(units) if visits is None else [forest.value.search(u, visits) for u in units]
+                found = forest.value.leaves(units) if visits is None else forest.value.search(units, visits)
                 row = np.repeat(np.arange(len(units)), [len(leaves) for leaves in found])
                 yield pa.record_batch([pa.array(np.concatenate(found).astype(np.int64)), *part.take(pa.array(row)).columns],
                                       names=["leaf", *part.schema.names])
@@ -125,6 +144,52 @@ def _file(forest, visits: int | None):
     return spread
 
 
+def _closest(trials, count: int):
+    """Batches of (ids, vector) to the task's ``count`` vectors nearest to each trial query: (trial, score, copies, vector)."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = _unit(trials.value)
+        each = np.arange(len(asked))[:, None]
+        scores, copies = np.empty((len(asked), 0)), np.empty((len(asked), 0), np.int64)
+        near = np.empty((len(asked), 0, asked.shape[1]))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                own = _vectors(part.column("vector"))
+                both = np.concatenate([scores, asked @ _unit(own).T], axis=1)
+                best = np.argpartition(both, -count)[:, -count:] if both.shape[1] > count else np.tile(np.arange(both.shape[1]), (len(asked), 1))
+                held, new = scores.shape[1], best >= scores.shape[1]
+                times = np.concatenate([copies, np.tile(pc.list_value_length(part.column("ids")).to_numpy(), (len(asked), 1))], axis=1)
+                kept = np.empty((*best.shape, asked.shape[1]))
+                kept[new], kept[~new] = own[best[new] - held], near[np.nonzero(~new)[0], best[~new]]
+                scores, copies, near = both[each, best], times[each, best], kept
+        if scores.size:
+            yield pa.record_batch([pa.array(np.repeat(each[:, 0], scores.shape[1])), pa.array(scores.ravel()), pa.array(copies.ravel()),
+                                   pa.array(list(near.reshape(-1, asked.shape[1])), pa.list_(pa.float64()))], names=["trial", "score", "copies", "vector"])
+
+    return compare
+
+
+def _visits_for(recall: float, forest, filed: DataFrame, asking: DataFrame, k: int) -> int:
+    """The leaves that a query must visit to find ``recall`` of its ``k`` neighbours, by comparing some of ``asking`` with all vectors."""
+    # Hashed otherwise than the sample that placed the hyperplanes.
+    chosen = asking.select("vector").distinct().orderBy(F.xxhash64("vector", F.lit(1))).limit(TRIALS).toArrow()
+    if not chosen.num_rows:
+        return 0
+    trials = _vectors(chosen["vector"].combine_chunks())
+    best = Window.partitionBy("trial").orderBy(F.desc("score"))
+    compared = filed.select("ids", "vector").mapInArrow(_closest(filed.sparkSession.sparkContext.broadcast(trials), k + 1),
+                                                        "trial long, score double, copies long, vector array<double>")
+    found = (compared.withColumn("nth", F.row_number().over(best)).filter(F.col("nth") <= k + 1).orderBy("trial", "nth").toArrow())
+    trial, vectors, copies = found["trial"].to_numpy(), _vectors(found["vector"].combine_chunks()), found["copies"].to_numpy().copy()
+    copies[(vectors == trials[trial]).all(axis=1)] -= 1  # the query itself
+    units, visits = _unit(vectors), []
+    for i, query in enumerate(_unit(trials)):
+        rows = trial == i
+        visits.append(np.repeat(forest.value.visits_to_meet(query, units[rows]), copies[rows])[:k])
+    visits = np.sort(np.concatenate(visits))
+    return int(visits[int(np.ceil(recall * len(visits))) - 1]) if len(visits) else 0
+
+
 def _nearest(k: int):
     """The ``k`` best of a leaf's vectors for each query that visits the leaf."""
     def rank(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -155,6 +220,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     or non-finite components take no part, nor do rows without id, nor vectors
     whose length isn't the commonest. An empty table gives an empty result.
 
+    Each query visits at least ``visits`` leaves, and more where the table needs
+    them for a recall of ``RECALL``.
+
     Equal vectors are filed once with their ``k + 1`` smallest ids, which are all
     that a result can need, so a vector that repeats often costs no more.
     """
@@ -174,11 +242,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     total = filed.count()
     chosen = filed.select("vector").orderBy(F.xxhash64("vector")).limit(sample).toArrow()
     points = _unit(_vectors(chosen["vector"].combine_chunks()))
-    leaf_size = max(2, leaf_vectors * len(points) // total)
+    leaf_size = max(LEAF_SAMPLE, leaf_vectors * len(points) // total)
     forest = spark.sparkContext.broadcast(grow_forest(points, leaf_size))
 
     vector_type = filed.schema["vector"].dataType.simpleString()
     members = filed.select("ids", "vector").mapInArrow(_file(forest, None), f"leaf long, ids array<long>, vector {vector_type}")
+    visits = max(visits, _visits_for(RECALL, forest, filed, usable.filter("asks"), k))
     queries = (usable.filter("asks").select(F.col("id").alias("query_id"), "vector").distinct()
                .mapInArrow(_file(forest, visits), f"leaf long, query_id long, vector {vector_type}"))
     found = (queries.groupBy("leaf").cogroup(members.groupBy("leaf"))

@@ -60,6 +60,17 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.95 * 60 and {r.query_id for r in got} == set(range(0, 600, 50))
 
 
+def test_visits_are_raised_until_neighbours_are_found(spark):
+    vectors = np.random.default_rng(6).normal(size=(8000, 32))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(rows, F.col("vec_id") % 50 == 0, visits=20).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = units[::50] @ units.T
+    scores[np.arange(160), np.arange(0, 8000, 50)] = -2
+    true = {(50 * i, int(j)) for i, best in enumerate(np.argsort(-scores)[:, :5]) for j in best}
+    assert len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.93 * len(true)
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_pipeline_keeps_one_of_each_group(spark, request, folder):
     base = request.getfixturevalue(folder)
