@@ -16,6 +16,9 @@ from quarterline.llm.rows import ROW, numbered, staged, table
 from quarterline.llm.toxicity import THRESHOLD, labelled_documents, score_toxicity, train_toxicity
 from quarterline.operators.joins import broadcast_checked
 
+# Percent of all their shingles that two documents must share for one of them to go.
+NEAR = 80
+
 
 def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """``docs`` without the rows whose decision is not ``kept``; decisions know rows by their number."""
@@ -40,7 +43,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates. Texts without words are no duplicates and stay."""
-    return _without(docs, near_duplicate_groups(docs))
+    return _without(docs, near_duplicate_groups(docs, similarity=NEAR))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from hashlib import blake2b
 
 import numpy as np
@@ -10,8 +11,9 @@ import pyarrow as pa
 from quarterline.llm.words import split_words, word_hashes
 
 WORDS = 5
-# At a similarity of 0.85, two texts share no band with a probability of 0.00005.
-BANDS, ROWS = 21, 6
+# Two texts that are just similar enough share no band with at most this probability.
+NO_BAND = 5e-5
+MOST_BANDS, MOST_ROWS = 25, 20
 SIGNATURE = 512
 
 _ODD = np.uint64(1)
@@ -19,7 +21,7 @@ _rng = np.random.default_rng(20)
 _PLACE = _rng.integers(1, 1 << 63, WORDS, np.uint64) * np.uint64(2) + _ODD
 _FACTOR = _rng.integers(0, 1 << 31, SIGNATURE, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _rng.integers(0, 1 << 32, SIGNATURE, np.uint32)
-_BAND = _rng.integers(1, 1 << 63, ROWS, np.uint64) * np.uint64(2) + _ODD
+_BAND = _rng.integers(1, 1 << 63, MOST_ROWS, np.uint64) * np.uint64(2) + _ODD
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -58,10 +60,22 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_values(signatures: np.ndarray) -> np.ndarray:
-    """[texts, BANDS]: one value for the ``ROWS`` signature entries of each band."""
-    parts = signatures[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64)
-    return _mixed((_mixed(parts + _ODD) * _BAND).sum(axis=2, dtype=np.uint64)).view(np.int64)
+def bands_for(similarity: int) -> tuple[int, int]:
+    """(bands, rows of each) for pairs of at least ``similarity`` percent: the longest bands of which ``MOST_BANDS`` are enough."""
+    if not 34 <= similarity <= 100:
+        raise ValueError(f"similarity must be from 34 to 100 percent, not {similarity}")
+    for rows in range(MOST_ROWS, 0, -1):
+        apart = 1 - (similarity / 100) ** rows
+        bands = math.ceil(math.log(NO_BAND) / math.log(apart)) if apart else 1
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
+
+
+def band_values(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """[texts, bands]: one value for the ``rows`` signature entries of each band."""
+    parts = signatures[:, :bands * rows].reshape(-1, bands, rows).astype(np.uint64)
+    return _mixed((_mixed(parts + _ODD) * _BAND[:rows]).sum(axis=2, dtype=np.uint64)).view(np.int64)
 
 
 def set_name(shingles: np.ndarray) -> bytes:

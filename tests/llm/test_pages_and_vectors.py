@@ -71,6 +71,17 @@ def test_visits_are_raised_until_neighbours_are_found(spark):
     assert len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.93 * len(true)
 
 
+def test_pipeline_drops_near_copies_from_a_similarity_of_four_fifths_on(spark):
+    def made(name, kept):
+        """A text of 200 shingles, and a copy that shares the first ``kept`` of them."""
+        words = [f"{name}{i}" for i in range(204)]
+        return [" ".join(words), " ".join(words[:kept + 4] + [f"new{w}" for w in words[kept + 4:]])]
+
+    texts = made("a", 180) + made("b", 176)  # 180 of 220 shingles are 0.82, 176 of 224 are 0.79
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2, 3]
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_pipeline_keeps_one_of_each_group(spark, request, folder):
     base = request.getfixturevalue(folder)
