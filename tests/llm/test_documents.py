@@ -152,6 +152,21 @@ def test_licence_notices_are_found_anywhere_in_a_text(spark):
     assert {(r.doc_id, r.license) for r in got} == want
 
 
+def test_usual_wordings_name_the_right_licence_and_version(spark):
+    gnu = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+           "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    want = {"This project is licensed under the MIT License - see LICENSE": "MIT", "All photos are licensed under CC BY 4.0.": "CC-BY-4.0",
+            "Text: licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", gnu.format("program", "General Public", "3"): "GPL-3.0-or-later",
+            gnu.format("program", "General Public", "2"): "GPL-2.0-or-later", gnu.format("library", "Lesser General Public", "2.1"): "LGPL-2.1-or-later",
+            gnu.format("program", "Affero General Public", "3"): "AGPL-3.0-or-later",
+            "This work is licensed under the GNU General Public License, version 2": "GPL-2.0-only",
+            "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007": "GPL-3.0-only",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+            "the above copyright notice and this permission notice appear in all copies.": "ISC"}
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(want.values()))
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (exact_dedup.exact_groups(none), near_dedup.near_duplicate_groups(none), bpe.encode_documents(none),
