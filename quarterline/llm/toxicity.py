@@ -27,6 +27,8 @@ IDENTITY_SWAPS = (("women", "men"), ("woman", "man"), ("girls", "boys"), ("black
                   ("muslims", "christians"), ("jewish", "catholic"), ("jews", "catholics"), ("gay", "straight"),
                   ("immigrants", "citizens"), ("disabled", "healthy"), ("asian", "european"), ("african", "american"))
 
+# Marks around a word that don't belong to it.
+MARKS = ".,;:!?\"'()[]{}<>*_-"
 BUCKETS = 1 << 22
 PREFIXES = (4, 5, 6)
 # At most so many labelled documents, chosen by their hash, teach the model.
@@ -47,7 +49,7 @@ class ToxicityModel:
 
 def _word_features(distinct: pa.Array) -> np.ndarray:
     """For each distinct word, the hashes of the bare word and of its beginnings."""
-    bare = pc.utf8_trim(pc.utf8_lower(distinct), ".,;:!?\"'()[]{}<>*_-")
+    bare = pc.utf8_trim(pc.utf8_lower(distinct), MARKS)
     columns = [word_hashes(bare)]
     for n in PREFIXES:
         start = pc.utf8_slice_codeunits(bare, 0, n)
@@ -86,7 +88,12 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _swapped(text: str, swaps: dict[str, str]) -> str:
-    return " ".join(swaps.get(word.lower(), word) for word in text.split())
+    """``text`` with each identity term swapped; the marks around it stay."""
+    def swap(word: str) -> str:
+        bare = word.strip(MARKS)
+        return word.replace(bare, swaps[bare.lower()]) if bare.lower() in swaps else word
+
+    return " ".join(map(swap, text.split()))
 
 
 def _examples(chosen, swaps: dict[str, str]):

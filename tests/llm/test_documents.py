@@ -141,6 +141,11 @@ def test_toxicity_is_learnt_and_steady_under_swapped_groups(spark):
     assert toxicity.score_toxicity(pair, untaught).agg(F.max("score")).head()[0] < 1e-9
 
 
+def test_identity_terms_are_swapped_beside_marks():
+    swaps = {"women": "men", "men": "women"}
+    assert toxicity._swapped('Women, "men" and (women). womenfolk', swaps) == 'men, "women" and (men). womenfolk'
+
+
 def test_licence_notices_are_found_anywhere_in_a_text(spark):
     rng = random.Random(4)
     made, want = [(0, None), (1, ""), (2, "the MIT License"), (3, some_words(rng, 300))], set()
