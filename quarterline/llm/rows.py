@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from quarterline.sources.sinks import run_dir, stage
 from quarterline.sources.tables import table_path
 
 ROW = "row_number_in_table"
+FILE = "file_of_row"
+# A file holds fewer than two to this power rows.
+FILE_SHIFT = 40
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,22 +25,35 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return stage(df, run_dir(df.sparkSession, job))
 
 
-def _is_file_scan(df: DataFrame) -> bool:
+def _is_parquet_scan(df: DataFrame) -> bool:
     plan = df._jdf.queryExecution().optimizedPlan()
     while plan.getClass().getSimpleName() in ("Project", "Filter"):
         plan = plan.child()
-    return plan.getClass().getSimpleName() == "LogicalRelation"
+    if plan.getClass().getSimpleName() != "LogicalRelation":
+        return False
+    relation = plan.relation()
+    return relation.getClass().getSimpleName() == "HadoopFsRelation" and relation.fileFormat().toString() == "Parquet"
 
 
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a unique integer per row in column ``ROW``, the same on every read.
 
-    A file scan deals out its rows alike each time, so its rows are numbered as
-    they are read. Any other input may order its rows anew when it is computed
-    again, so it is written once, with its numbers.
+    A row of a Parquet table is known by its file and its place in that file,
+    which stay the same however Spark splits the files among its tasks. Any
+    other input may order its rows anew when it is computed again, so it is
+    written once, with its numbers.
     """
-    with_row = df.withColumn(ROW, F.monotonically_increasing_id())
-    return with_row if _is_file_scan(df) else staged(with_row, "numbered")
+    if not _is_parquet_scan(df):
+        return staged(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    place = F.col("_metadata.row_index")
+    # Spark writes a local path with one slash or with three.
+    files = sorted({re.sub(":/+", ":/", f) for f in df.inputFiles()})
+    if len(files) < 2:
+        return df.withColumn(ROW, place)
+    # One short row per file, of a list that the driver holds anyway.
+    numbers = df.sparkSession.createDataFrame([(f, i << FILE_SHIFT) for i, f in enumerate(files)], f"{FILE} string, first_in_file long")
+    return (df.withColumns({ROW: place, FILE: F.regexp_replace("_metadata.file_path", ":/+", ":/")})
+            .join(F.broadcast(numbers), FILE).withColumn(ROW, F.col(ROW) + F.col("first_in_file")).select(*df.columns, ROW))
 
 
 def ascii_lower(text: Column) -> Column:
