@@ -64,3 +64,22 @@ def ascii_lower(text: Column) -> Column:
 def bucket_of(id_col: Column, buckets: int) -> Column:
     """Remainder of crc32 of the id as text; a NULL id counts as the text ``null``."""
     return F.pmod(F.crc32(F.coalesce(id_col.cast("string"), F.lit("null")).cast("binary")), F.lit(buckets))
+
+
+# A key counts as frequent if it has more rows than this, and more than this share of all rows.
+FREQUENT_ROWS, FREQUENT_SHARE = 1_000, 10_000
+
+
+def join_counted(rows: DataFrame, facts: DataFrame, keys: list[str], count_col: str = "n") -> DataFrame:
+    """``rows`` joined with ``facts``, a stored table with one row per key and the number of ``rows`` that have it.
+
+    Frequent keys are at most ``FREQUENT_SHARE``, whatever the table's size, so their facts are sent to every task and
+    their rows stay where they are. All other rows are shuffled. So no key gathers its rows in one task.
+    """
+    total, most = facts.agg(F.sum(count_col), F.max(count_col)).head()
+    least = max(FREQUENT_ROWS, (total or 0) / FREQUENT_SHARE)
+    if not most or most <= least:
+        return rows.join(facts, keys)
+    frequent = facts.filter(F.col(count_col) > least)
+    others = rows.join(F.broadcast(frequent.select(keys)), keys, "left_anti").join(facts.filter(F.col(count_col) <= least), keys)
+    return rows.join(F.broadcast(frequent), keys).unionByName(others)
