@@ -9,8 +9,8 @@ The first level needs no window at every word. Among the short windows inside ea
 wanted one, the one with the least hash is taken. Equal passages take the same, so no
 repeat is missed, while about one word in fourteen starts a window that is shuffled.
 
-Windows are known by 128-bit hashes of their words. Only hashes and places are
-counted, so a passage that a third of all texts share is merged before it is shuffled.
+Windows are known by 128-bit hashes, which are counted with one place each. So a
+passage that a third of all texts share is merged before it is shuffled.
 """
 
 from __future__ import annotations
@@ -19,22 +19,22 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm.rows import ROW, join_counted, numbered, staged, table
-from quarterline.llm.words import Words, slices, split_words
+from quarterline.llm.rows import ROW, numbered, staged, table
+from quarterline.llm.words import Words, slices, split_words, word_hashes
 
 WINDOW = 35
 # Shorter windows are repeated too often to tell passages apart.
 SHORTEST = 8
 
 WINDOWS = f"{ROW} long, windows array<struct<at:int,a:long,b:long>>"
-_KEYS = "repeated-windows", "windows-repeated"
-_LEFT, _RIGHT, _MIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9))
+# Odd factors of the left and right half of a window, for each part of its name.
+_FACTORS = [(np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)), (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))]
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def window_lengths(window: int) -> list[int]:
@@ -45,21 +45,19 @@ def window_lengths(window: int) -> list[int]:
     return lengths
 
 
-def _word_names(words: Words) -> list[np.ndarray]:
-    """Two independent 64-bit hashes of the word at each place."""
-    distinct = words.distinct.to_numpy(zero_copy_only=False).astype(object)
-    return [pd.util.hash_array(distinct, hash_key=key, categorize=False)[words.codes] if len(words.codes) else np.empty(0, np.uint64)
-            for key in _KEYS]
+def _word_names(words: Words) -> np.ndarray:
+    """A 64-bit hash of the word at each place."""
+    return word_hashes(words.distinct)[words.codes] if len(words.codes) else np.empty(0, np.uint64)
 
 
-def _window_names(names: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the ``length`` words from each place on, from hashes of windows of half that length."""
-    size = 1
+def _window_names(names: np.ndarray, length: int, part: int = 0) -> np.ndarray:
+    """One part of the name of the ``length`` words from each place on, made from those of windows of half that length."""
+    size, (left, right) = 1, _FACTORS[part]
     while size < length:
         step = min(size, length - size)
-        left, right = names[:-step], names[step:]
-        mixed = (left ^ (left >> np.uint64(31))) * _LEFT + right * _RIGHT
-        names = (mixed ^ (mixed >> np.uint64(29))) * _MIX
+        first = names[:-step]
+        names = (first ^ (first >> np.uint64(31))) * left + names[step:] * right
+        names = (names ^ (names >> np.uint64(29))) * _MIX
         names ^= names >> np.uint64(32)
         size += step
     return names
@@ -81,14 +79,14 @@ def _text_ends(words: Words) -> np.ndarray:
     return np.repeat(words.starts[1:], np.diff(words.starts))
 
 
-def _listed(rows: pa.Array, words: Words, chosen: np.ndarray, length: int) -> pa.RecordBatch:
+def _listed(rows: pa.Array, words: Words, names: np.ndarray, chosen: np.ndarray, length: int) -> pa.RecordBatch:
     """The windows of ``length`` words that start at the ``chosen`` places and end inside their text."""
     at = np.flatnonzero(chosen)
     at = at[at + length <= _text_ends(words)[at]]
     offsets = np.searchsorted(at, words.starts)
     inside = at - np.repeat(words.starts[:-1], np.diff(offsets))
-    names = [pa.array(_window_names(lane, length)[at].view(np.int64)) for lane in _word_names(words)]
-    windows = pa.StructArray.from_arrays([pa.array(inside, pa.int32()), *names], names=["at", "a", "b"])
+    parts = [pa.array(_window_names(names, length, part)[at].view(np.int64)) for part in range(2)]
+    windows = pa.StructArray.from_arrays([pa.array(inside, pa.int32()), *parts], names=["at", "a", "b"])
     return pa.record_batch([rows, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), windows)], names=[ROW, "windows"])
 
 
@@ -97,11 +95,11 @@ def _first_windows(length: int, window: int):
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"))
-            chosen = np.zeros(len(words.codes), bool)
-            places = _least_places(_window_names(_word_names(words)[0], length), window - length + 1)
+            names, chosen = _word_names(words), np.zeros(len(words.codes), bool)
+            places = _least_places(_window_names(names, length), window - length + 1)
             whole = np.arange(len(places)) + window <= _text_ends(words)[:len(places)]
             chosen[places[whole]] = True
-            yield _listed(batch.column(ROW), words, chosen, length)
+            yield _listed(batch.column(ROW), words, names, chosen, length)
 
     return first
 
@@ -128,16 +126,21 @@ def _longer_windows(length: int, longer: int, window: int):
             chosen = np.zeros(len(words.codes), bool)
             for shift in shifts:
                 chosen[(places - shift)[places - shift >= starts]] = True
-            yield _listed(batch.column(ROW), words, chosen, longer)
+            yield _listed(batch.column(ROW), words, _word_names(words), chosen, longer)
 
     return extend
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
-    """(row, places) of the windows that occur more than once, for the texts that have any."""
-    each = windows.select(ROW, F.inline("windows"))
-    counts = staged(each.groupBy("a", "b").agg(F.count("*").alias("n")).filter("n > 1"), "repeated-windows")
-    return staged(join_counted(each, counts, ["a", "b"]).groupBy(ROW).agg(F.collect_list("at").alias("places")), "repeated-places")
+    """(row, places) of the windows that occur more than once, for the texts that have any.
+
+    A window that occurs once is found with its only place, without a join; all others are repeated.
+    """
+    once = (windows.select(ROW, F.inline("windows")).groupBy("a", "b").agg(F.count("*").alias("n"), F.min(ROW).alias(ROW), F.min("at").alias("at"))
+            .filter("n = 1").groupBy(ROW).agg(F.collect_list("at").alias("once")))
+    places = F.array_except("at", F.coalesce("once", F.array().cast("array<int>")))
+    return staged(windows.filter("size(windows) > 0").select(ROW, "windows.at").join(once, ROW, "left")
+                  .select(ROW, places.alias("places")).filter("size(places) > 0"), "repeated-places")
 
 
 def _cut(window: int):

@@ -9,7 +9,6 @@ from collections import Counter
 import pytest
 
 from quarterline.llm import repeats as R
-from quarterline.llm import rows
 
 
 def plain(texts: list[str | None], window: int) -> list[tuple]:
@@ -28,9 +27,8 @@ def test_lengths_double():
     assert R.window_lengths(5) == [5]
 
 
-@pytest.mark.parametrize("window, most", [(1, 1000), (4, 3), (16, 1000), (35, 3), (35, 1000)])
-def test_every_repeated_passage_goes(spark, monkeypatch, window, most):
-    monkeypatch.setattr(rows, "FREQUENT_ROWS", most)
+@pytest.mark.parametrize("window", [1, 4, 16, 35])
+def test_every_repeated_passage_goes(spark, window):
     rng = random.Random(window)
     word = lambda: rng.choice(["a", "b", "The", "the", "é", "x y", " ", "end."]) + str(rng.randrange(30))
     passages = [[word() for _ in range(rng.choice([window - 1, window, window + 1, 3 * window]))] for _ in range(12)]
