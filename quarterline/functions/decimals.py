@@ -1,9 +1,9 @@
 """Exact decimal arithmetic for money columns.
 
 Spark sizes decimal results by fixed rules and rounds whatever does not fit, so
-a long chain of products and quotients can lose digits or round twice. These
-helpers pick the operand types so that products stay exact and quotients are
-rounded once, half away from zero, at the requested scale.
+a chain of products and quotients can lose digits or round twice. Here the
+result is first computed that way, which is right to within one unit of the last
+decimal, and then set right by an exact remainder.
 """
 
 from __future__ import annotations
@@ -14,49 +14,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(30,15)"
+# Types of factors: shares below 10 with fifteen decimals, exchange rates below 1,000,000 with six.
+SHARE, EXCHANGE = "decimal(16,15)", "decimal(12,6)"
 
 
-def exact_product(a: Column, rate: Column) -> Column:
-    """``a * rate`` for a money amount and a share in [0, 10).
+def scaled_money(amount: Column, rate: Column | None = None, times: int = 1, over: Column | None = None,
+                 rate_type: str = SHARE) -> Column:
+    """``amount * rate * times / over``, rounded once, half away from zero, to fifteen decimals.
 
-    decimal(30,15) times decimal(16,15) is typed decimal(38,21), which holds the
-    product of an amount with up to six decimals and a fifteen-digit rate
-    exactly.
+    ``times`` is below 100, ``over`` a positive integer of at most six digits. Any
+    NULL gives NULL.
     """
-    return a.cast(MONEY) * rate.cast("decimal(16,15)")
-
-
-def round_money(x: Column) -> Column:
-    """Round half away from zero to fifteen decimals, typed decimal(30,15)."""
-    return F.round(x, 15).cast(MONEY)
-
-
-def divide_round(numerator: Column, divisor: Column, scale: int = 15) -> Column:
-    """``numerator / divisor`` rounded once, half away from zero, to ``scale``.
-
-    ``numerator`` is a decimal with at most 21 decimals and 16 integer digits;
-    ``divisor`` a positive integer of at most six digits. Spark's quotient is
-    itself rounded (at 22 decimals here), so rounding it again to ``scale`` can
-    be one unit off when the true quotient lies just below a tie. The residual
-    ``numerator - q * divisor`` is exact and moves ``q`` to the correctly
-    rounded neighbour when needed.
-    """
-    n = numerator.cast("decimal(37,21)")
-    m = divisor.cast("decimal(6,0)")
-    q0 = F.round(n / m, scale).cast(f"decimal({16 + scale},{scale})")
-    residual = (n - (q0 * m).cast("decimal(37,21)")).cast("decimal(37,21)")
-    # With r = sign(n) * residual = |n| - |q0| * m, the correctly rounded |q|
-    # has -m * ulp / 2 <= r < m * ulp / 2.
-    r = F.when(n < 0, -residual).otherwise(residual)
-    half_ulp = F.lit(Decimal(5).scaleb(-(scale + 1))).cast(f"decimal({scale + 1},{scale + 1})")
-    half = (m * half_ulp).cast("decimal(23,16)")
-    ulp = F.lit(Decimal(1).scaleb(-scale)).cast(f"decimal({scale},{scale})")
-    step = F.when(n < 0, -ulp).otherwise(ulp)
-    adjusted = F.when(r >= half, q0 + step).when(r < -half, q0 - step).otherwise(q0)
-    return adjusted.cast(f"decimal(30,{scale})")
-
-
-def round_half_away_ratio(p: Column, q: int) -> Column:
-    """Integer ``p / q`` rounded half away from zero, for a positive literal ``q``."""
-    mag = F.floor((F.abs(p) * 2 + q) / (2 * q))
-    return (F.signum(p) * mag).cast("int")
+    a = amount.cast(MONEY)
+    rate = (F.lit(1) if rate is None else rate).cast(rate_type)
+    factor = rate * F.lit(times).cast("decimal(2,0)")
+    divisor = (F.lit(1) if over is None else over).cast("decimal(6,0)")
+
+    # The whole and the fractional part of the amount are multiplied apart, so each product keeps all its digits.
+    whole = F.floor(a)
+    of_whole, of_rest = (whole * factor).cast("decimal(32,15)"), (a - whole).cast("decimal(15,15)") * factor
+    near = F.round((of_whole + of_rest.cast("decimal(27,18)")) / divisor, 15).cast(MONEY)
+    rest = (of_whole - near * divisor).cast("decimal(22,15)") + of_rest
+    beyond = F.when(a < 0, -rest).otherwise(rest)
+    half = divisor * F.lit(Decimal("5E-16")).cast("decimal(16,16)")
+    unit = F.lit(Decimal("1E-15")).cast("decimal(15,15)")
+    step = F.when(a < 0, -unit).otherwise(unit)
+    return F.when(beyond >= half, near + step).when(beyond < -half, near - step).otherwise(near).cast(MONEY)

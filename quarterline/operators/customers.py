@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterline.functions.decimals import divide_round
+from quarterline.functions.decimals import scaled_money
 from quarterline.functions.fiscal import FiscalCalendar
 
 SUM = "decimal(38,15)"
@@ -92,7 +92,7 @@ def monthly_recognition(billable: DataFrame, arr: DataFrame, cal: FiscalCalendar
     lines = (billable.filter(F.col("new_amount").isNotNull())
              .select(F.col("opp_account_id").alias("account_id"), F.col("new_amount").cast("decimal(30,15)").alias("amount"),
                      months.alias("months"), F.trunc(F.coalesce(first, F.col("trandate")), "month").alias("first"))
-             .withColumn("share", divide_round(F.col("amount"), F.col("months")))
+             .withColumn("share", scaled_money(F.col("amount"), over=F.col("months")))
              .withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("months") - 1))))
     before_last = (F.col("share") * (F.col("months") - 1).cast("decimal(6,0)")).cast("decimal(37,15)")
     share = F.when(F.col("nth") < F.col("months") - 1, F.col("share")).otherwise(F.col("amount") - before_last)

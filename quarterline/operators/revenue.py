@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterline.functions.decimals import MONEY, divide_round, exact_product, round_money
+from quarterline.functions.decimals import MONEY, scaled_money
 from quarterline.functions.fiscal import FiscalCalendar
 from quarterline.operators.joins import broadcast_checked
 
@@ -251,7 +251,7 @@ def allocate_bundle(df: DataFrame, rules: RecurringRules = RULES) -> DataFrame:
         "amount_change": F.when(bundle, "Yes").otherwise("No"),
         "sw_percent": F.coalesce(rate, one),
         "new_sw_support": F.when(bundle, rate).otherwise(one),
-        "new_amount": F.when(bundle, round_money(exact_product(amount, rate))).otherwise(amount),
+        "new_amount": F.when(bundle, scaled_money(amount, rate)).otherwise(amount),
     })
 
 
@@ -260,10 +260,8 @@ def annualize(df: DataFrame, rules: RecurringRules = RULES) -> DataFrame:
     subtype = F.col("product_family_subtype_name")
     bundle = subtype.isin(*rules.bundle_subtypes)
     m = F.col("rounded_legacy_terms_months")
-    amount = F.col("amount_foreign").cast(MONEY)
-    twelve = F.lit(12).cast("decimal(2,0)")
-    scaled_bundle = divide_round(exact_product(amount, F.col("rate")) * twelve, m)
-    scaled_other = divide_round(amount * twelve, m)
+    scaled_bundle = scaled_money(F.col("amount_foreign"), F.col("rate"), 12, m)
+    scaled_other = scaled_money(F.col("amount_foreign"), times=12, over=m)
     arb = (F.when(subtype.isNull(), F.lit(None).cast(MONEY))
            .when(m > 12, F.when(bundle, scaled_bundle).otherwise(scaled_other))
            .otherwise(F.col("new_amount")))
