@@ -113,3 +113,14 @@ def monthly_recognition(billable: DataFrame, arr: DataFrame, cal: FiscalCalendar
             .filter(F.col("_recognized").isNotNull() | (F.col("arr_amount") != 0))
             .select("account_id", cal.fiscal_month_label(F.col("fiscal_month_end_date")).alias("fiscal_month"), "fiscal_month_end_date",
                     F.coalesce("_recognized", F.lit(0)).cast(SUM).alias("recognized_amount"), "arr_amount"))
+
+
+def arr_by_parent_customer(arr: DataFrame, tops: DataFrame) -> DataFrame:
+    """ARR per topmost owner and quarter; ``tops`` (id, top) names the owner of every account in the ownership tree.
+
+    An account outside the tree is its own owner. The NULL account has none and is left out.
+    """
+    rows = arr.filter(F.col("account_id").isNotNull()).select("account_id", "fiscal_quarter", "arr_amount").distinct()
+    owned = rows.join(tops.withColumnRenamed("id", "account_id"), "account_id", "left")
+    return (owned.groupBy(F.coalesce("top", "account_id").alias("parent_customer_id"), "fiscal_quarter")
+            .agg(F.sum("arr_amount").cast(SUM).alias("arr_amount"), F.count(F.when(F.col("arr_amount") > 0, 1)).alias("accounts_with_arr")))

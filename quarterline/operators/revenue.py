@@ -320,6 +320,21 @@ def billable_lines(billings: DataFrame, rules: RecurringRules = RULES) -> DataFr
 # Anniversaries and ARR
 # ---------------------------------------------------------------------------
 
+# Columns that every contract year of a line repeats.
+SPLIT_COLUMNS = [
+    "transaction_id", "transaction_line_id", "po_number", "trandate", "transaction_type",
+    "trans_crm_opportunity", "opp_account_id",
+    "item_key", "product_key", "item_id", "crm_product_id", "subtype", "type_name",
+    "saas_product_family", "item_full_name", "item_sales_description", "primary_use_case",
+    "secondary_use_cases", "product_family", "product_family_subtype_name", "product_category",
+    "sub_renewal", "supposed_to_be_sub_renewal", "legacy_term_start_date", "legacy_term_end_date",
+    "amount_foreign", "rounded_legacy_terms_months", "rounded_legacy_terms_quarters",
+    "sw_percent", "new_amount", "multi_year", "no_of_splits",
+]
+# What ARR needs to know of a billable line.
+ARR_COLUMNS = [*QUARTER_COLUMNS, "opp_account_id", "rounded_legacy_terms_months", "new_amount", "arb_amount"]
+
+
 def term_schedule(lines: DataFrame, max_months: int | None = 100) -> DataFrame:
     """One row per contract year: ``split_index`` 1..n with n = ceil(months / 12).
 
@@ -340,7 +355,8 @@ def anniversary_split(billable: DataFrame, accounts: DataFrame | None = None, ca
 
     Year k moves the transaction quarter k - 1 fiscal years forward. Every year
     carries the line's ARB except that a final part-year after year 1 carries
-    what is left of ``new_amount``. Account attributes come from a left join
+    what is left of ``new_amount``. Columns that only describe the line may be
+    missing from ``billable``. Account attributes come from a left join
     (duplicate account rows multiply, as they do downstream); without ``accounts``
     there are none.
     """
@@ -365,14 +381,7 @@ def anniversary_split(billable: DataFrame, accounts: DataFrame | None = None, ca
         cal.fiscal_quarter_label(shifted_start).alias("fiscal_quarter"),
         shifted_start.alias("fiscal_quarter_start_date"),
         F.add_months(F.col("fiscal_quarter_end_date"), years).alias("fiscal_quarter_end_date"),
-        "transaction_id", "transaction_line_id", "po_number", "trandate", "transaction_type",
-        "trans_crm_opportunity", "opp_account_id",
-        "item_key", "product_key", "item_id", "crm_product_id", "subtype", "type_name",
-        "saas_product_family", "item_full_name", "item_sales_description", "primary_use_case",
-        "secondary_use_cases", "product_family", "product_family_subtype_name", "product_category",
-        "sub_renewal", "supposed_to_be_sub_renewal", "legacy_term_start_date", "legacy_term_end_date",
-        "amount_foreign", "rounded_legacy_terms_months", "rounded_legacy_terms_quarters",
-        "sw_percent", "new_amount", "multi_year", "no_of_splits",
+        *[c for c in SPLIT_COLUMNS if c in sched.columns],
         split_arb.cast(MONEY).alias("arb_amount"), flag.alias("anniversary_flag"))
     if accounts is None:
         return df
@@ -414,9 +423,8 @@ def current_quarter_index(cal: FiscalCalendar, as_of: dt.date) -> int:
     return cal.quarter_index_of(as_of - dt.timedelta(days=1))
 
 
-def account_arr(arb: DataFrame, accounts: DataFrame, as_of: dt.date, cal: FiscalCalendar | None = None,
-                n: int = 4) -> DataFrame:
-    """ARR per account and quarter on a dense grid, from the earliest quarter to the current one.
+def arr_grid(arb: DataFrame, as_of: dt.date, cal: FiscalCalendar | None = None, n: int = 4) -> DataFrame:
+    """ARR per account id and quarter on a dense grid, from the earliest quarter to the current one.
 
     ``arr_amount`` is minus the sum of ARB over the quarter and the ``n - 1``
     before it (0 when all are missing). The grid is built per account with
@@ -435,20 +443,22 @@ def account_arr(arb: DataFrame, accounts: DataFrame, as_of: dt.date, cal: Fiscal
     cells = grid.join(arb_q.select("account_id", "_q", "arb_amount"), ["account_id", "_q"], "left")
     w = Window.partitionBy("account_id").orderBy("_q").rangeBetween(-(n - 1), 0)
     start = cal.quarter_index_start(F.col("_q"))
-    cells = cells.select(
+    return cells.select(
         "account_id",
         cal.fiscal_year_label(start).alias("fiscal_year"),
         cal.fiscal_quarter_label(start).alias("fiscal_quarter"),
         F.greatest(start, cal.start_lit).alias("fiscal_quarter_start_date"),
         F.least(cal.quarter_index_end(F.col("_q")), cal.end_lit).alias("fiscal_quarter_end_date"),
-        F.col("arb_amount"),
-        (-F.coalesce(F.sum("arb_amount").over(w), F.lit(0).cast("decimal(38,15)"))).alias("arr_amount"))
-    acct = accounts.select("account_id", *ACCOUNT_ATTRIBUTES)
-    out = cells.join(acct, "account_id", "left")
+        F.col("arb_amount").cast("decimal(38,15)").alias("arb_amount"),
+        (-F.coalesce(F.sum("arb_amount").over(w), F.lit(0).cast("decimal(38,15)"))).cast("decimal(38,15)").alias("arr_amount"))
+
+
+def account_arr(arb: DataFrame, accounts: DataFrame, as_of: dt.date, cal: FiscalCalendar | None = None,
+                n: int = 4) -> DataFrame:
+    """``arr_grid`` with the attributes of every record of the account."""
+    out = arr_grid(arb, as_of, cal, n).join(accounts.select("account_id", *ACCOUNT_ATTRIBUTES), "account_id", "left")
     return out.select("account_id", *ACCOUNT_ATTRIBUTES, "fiscal_year", "fiscal_quarter",
-                      "fiscal_quarter_start_date", "fiscal_quarter_end_date",
-                      F.col("arb_amount").cast("decimal(38,15)").alias("arb_amount"),
-                      F.col("arr_amount").cast("decimal(38,15)").alias("arr_amount"))
+                      "fiscal_quarter_start_date", "fiscal_quarter_end_date", "arb_amount", "arr_amount")
 
 
 def classify_new_existing(billable: DataFrame, arr: DataFrame, prior_quarters: DataFrame,

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterline.functions.fiscal import FiscalCalendar
 from quarterline.operators import customers as U
+from quarterline.operators.hierarchy import topmost
 from quarterline.plans import quality_jobs, revenue_jobs
 from quarterline.plans.revenue_jobs import DEFAULT_AS_OF
-from quarterline.sources.tables import Tables
+from quarterline.sources.tables import ACCOUNT_HUB, Tables
 
 
 def arr_cohorts(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -31,3 +32,9 @@ def renewals_due(spark: SparkSession, base: str) -> DataFrame:
 def monthly_recognition(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     billable = revenue_jobs.all_billable(Tables(spark, base))
     return U.monthly_recognition(billable, revenue_jobs.account_arr(spark, base, as_of))
+
+
+def arr_by_parent_customer(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """ARR per fiscal quarter of the customers at the top of each ownership tree, with everything below them."""
+    tops = topmost(Tables(spark, base)[ACCOUNT_HUB], "id", "parent_account_id")
+    return U.arr_by_parent_customer(revenue_jobs.account_totals(spark, base, as_of), tops)

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from quarterline.functions.fiscal import FiscalCalendar
 from quarterline.operators import calendar as C
+from quarterline.operators import exchange as X
 from quarterline.operators.joins import broadcast_checked
 from quarterline.operators import revenue as R
 from quarterline.sources.sinks import StoredTable, run_dir, stage
-from quarterline.sources.tables import (ACCOUNTS, END_CUSTOMERS, HEADERS, ITEMS, LEDGER, LINES, OPPORTUNITIES,
-                                        RATES, Tables)
+from quarterline.sources.tables import (ACCOUNTS, CURRENCIES, END_CUSTOMERS, EXCHANGE_RATES, HEADERS, ITEMS, LEDGER,
+                                        LINES, OPPORTUNITIES, RATES, Tables)
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 FACT_PARTITION = "fiscal_quarter_end_date"
@@ -121,12 +122,6 @@ def fact_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, FACT_PARTITION, R.FACT_COLUMNS, R.FACT_SCHEMA)
 
 
-def _quarter_end(d: dt.date, cal: FiscalCalendar) -> dt.date:
-    start = C.cal_quarter_start(cal, d)
-    y, m = start.year + (start.month + 2) // 12, (start.month + 2) % 12 + 1
-    return dt.date(y, m, 1) - dt.timedelta(days=1)
-
-
 def load_quarter(spark: SparkSession, base: str, fact_path: str, quarter_end: dt.date) -> DataFrame:
     """Replace one quarter of the stored fact with that quarter's billings; repeat-safe.
 
@@ -202,15 +197,24 @@ def account_quarter_arb(spark: SparkSession, base: str) -> DataFrame:
     return R.account_quarter_arb(R.anniversary_split(R.billable_lines(billings(t))), t[ACCOUNTS])
 
 
-def arr_from(billable: DataFrame, t: Tables, as_of: dt.date) -> DataFrame:
-    """Account ARR from billable lines: split, sum per account and quarter, roll four quarters.
+def staged_arb(billable: DataFrame, t: Tables) -> DataFrame:
+    """ARB per account and quarter, written once.
 
-    The per-account, per-quarter sums are staged: the grid needs their
-    earliest quarter before the rolling sum is planned, and reading it from
-    the staged table spares a second run of the whole billing chain.
+    The grid needs the earliest quarter before the rolling sum is planned, and
+    reading it from the staged table spares a second run of the whole billing chain.
     """
-    arb = stage(R.account_quarter_arb(R.anniversary_split(billable), t[ACCOUNTS]), run_dir(t.spark, "account_quarter_arb"))
-    return R.account_arr(arb, t[ACCOUNTS], as_of)
+    return stage(R.account_quarter_arb(R.anniversary_split(billable), t[ACCOUNTS]), run_dir(t.spark, "account_quarter_arb"))
+
+
+def arr_from(billable: DataFrame, t: Tables, as_of: dt.date) -> DataFrame:
+    """Account ARR from billable lines: split, sum per account and quarter, roll four quarters."""
+    return R.account_arr(staged_arb(billable, t), t[ACCOUNTS], as_of)
+
+
+def account_totals(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """ARR per account id and quarter, once each and without account attributes."""
+    t = _t(spark, base)
+    return R.arr_grid(staged_arb(all_billable(t), t), as_of)
 
 
 def account_arr(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -242,6 +246,26 @@ def _staged_billable(t: Tables) -> DataFrame:
     return stage(all_billable(t), run_dir(t.spark, "billable_lines"))
 
 
+def arr_in_reporting_currency(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                              unconverted: str | None = None) -> DataFrame:
+    """Account ARR in US dollars, each billing line converted at the exchange rate of its transaction date.
+
+    Billable lines without a currency or a rate can't be counted. They are written
+    to the folder ``unconverted``, by default a new one, for somebody to complete.
+    """
+    t = _t(spark, base)
+    lines = R.enrich_lines(t[LINES], t[HEADERS], t[OPPORTUNITIES], t[ITEMS], t[LEDGER], t[END_CUSTOMERS], None, None)
+    rates = X.transaction_rates(t[HEADERS], t[CURRENCIES], t[EXCHANGE_RATES])
+    billable = R.billable_lines(R.price_lines(X.convert_lines(lines, rates), t[RATES]))
+    billable = stage(billable.select("transaction_key", "transaction_line_id", "trandate", "currency", "exchange_rate", "amount_foreign",
+                                     *R.ARR_COLUMNS), run_dir(spark, "converted_lines"))
+    (billable.filter("exchange_rate IS NULL")
+     .select("transaction_key", "transaction_line_id", "trandate", "currency", "amount_foreign", "opp_account_id")
+     .write.mode("overwrite").parquet(unconverted or run_dir(spark, "unconverted_lines")))
+    arr = R.arr_grid(staged_arb(billable.filter("exchange_rate IS NOT NULL"), t), as_of)
+    return arr.select("account_id", "fiscal_quarter", "arb_amount", "arr_amount")
+
+
 def quarter_close_refresh(spark: SparkSession, base: str, fact_path: str, as_of: dt.date,
                           publish: str | None = None) -> DataFrame:
     """Quarter close: load the last closed quarter, then rebuild split, ARR and New/Existing.

@@ -22,6 +22,10 @@ ACCOUNTS = "crm_accounts"
 OPPORTUNITIES = "crm_opportunities"
 ENTITLEMENTS = "entitlements"
 CLUSTERS = "clusters"
+ACCOUNT_HUB = "account_hub"
+ACCOUNT_SATELLITE = "account_sat"
+CURRENCIES = "transaction_currencies"
+EXCHANGE_RATES = "exchange_rates"
 
 
 def table_path(base: str, name: str) -> str:

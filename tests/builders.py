@@ -40,6 +40,12 @@ SCHEMAS = {
                     "saas_product_family string, created_date timestamp_ntz, last_modified_date timestamp_ntz",
     "clusters": "cluster_id bigint, account_id string, cluster_name string, software_version string, "
                 "endpoint string, claimed boolean",
+    "transaction_currencies": "transaction_key bigint, currency_code string",
+    "exchange_rates": "rate_key string, currency_code string, rate_date date, usd_rate decimal(18,6), load_date timestamp_ntz",
+    "account_hub": "account_hashkey string, id string, parent_account_id string",
+    "account_sat": "account_hashkey string, load_date timestamp_ntz, dv_hard_deleted_date timestamp_ntz, "
+                   "created_date timestamp_ntz, last_modified_date timestamp_ntz, system_modstamp timestamp_ntz, "
+                   "name string, industry string, account_geo string, account_segment string, type string, owner_id string",
     "opportunity_hub": "opportunity_hashkey string, id string",
     "opportunity_sat": "opportunity_hashkey string, load_date timestamp_ntz, dv_hard_deleted_date timestamp_ntz, "
                        "created_date timestamp_ntz, last_modified_date timestamp_ntz, "
