@@ -5,19 +5,19 @@ holds one row per entity and month end while the entity is alive, taken from
 the month's last version or, for a month without one, filled from earlier
 months. The full job rebuilds every month of a range; the incremental job
 seeds from the stored snapshot's last month and catches up the closed months
-since.
+since. ``Entity`` tells which tables and columns an entity has.
 
 Plan shape, with scale in mind:
 
 * The satellite is read once per job. One aggregation by (key, load month)
   picks each month's last version as ``max(struct(order keys, values))`` and
-  also keeps the per-month minima the lifespan needs, so both the version
-  pick and the lifespan are pre-aggregated on the map side; the one entity
-  with far more versions than the rest spreads over its months.
-* The month spine is generated per entity with ``sequence`` over month starts;
-  there is no range join against a calendar.
-* The fill is one window per entity over at most one row per month, with all
-  filled columns sharing one window specification.
+  also keeps the per-month minima the lifespan needs, so both are
+  pre-aggregated on the map side; the one entity with far more versions than
+  the rest spreads over its months.
+* Windows per entity over these few rows find its lifespan, the month of its
+  next version and the values to fill with. Each version is then repeated for
+  the months until the next one. So there is no join with a calendar or a
+  list of months, and no window over the filled rows.
 """
 
 from __future__ import annotations
@@ -31,69 +31,84 @@ from pyspark.sql import functions as F
 from quarterline.functions.fiscal import OPEN_END, FiscalCalendar, date_key
 from quarterline.operators.calendar import previous_month_end
 
-KEY = "opportunity_hashkey"
 MONTH = "fiscal_month_end_date"
 LOCAL_TZ = "America/Los_Angeles"
 
 # Times stored in UTC wall-clock that reports show in local time.
 LOCALIZED = ("created_date", "last_modified_date", "system_modstamp")
 
-# Satellite columns, in stored order.
-SATELLITE_COLUMNS = [
-    "opportunity_hashkey", "load_date", "dv_hard_deleted_date", "created_date", "last_modified_date",
-    "system_modstamp", "close_date", "name", "sourced_by", "stage_name", "type", "lead_source",
-    "influenced_by", "account_id", "owner_id", "forecast_sales_acv", "influenced_value_customer_success",
-    "influenced_value_marketing", "influenced_value_partner", "influenced_value_sdr", "is_deleted",
-    "dv_hard_deleted",
-]
-
-# Snapshot column -> version column, for the columns filled from earlier months.
-FILLED = {
-    "load_date_timestamp": "load_date",
-    "last_modified_timestamp": "last_modified_date",
-    "system_modstamp": "system_modstamp",
-    "name": "name",
-    "sourced_by": "sourced_by",
-    "stage_name": "stage_name",
-    "type": "type",
-    "lead_source": "lead_source",
-    "close_date": "close_date",
-    "forecast_sales_acv": "forecast_sales_acv",
-    "influenced_by": "influenced_by",
-    "influenced_value_customer_success": "influenced_value_customer_success",
-    "influenced_value_marketing": "influenced_value_marketing",
-    "influenced_value_partner": "influenced_value_partner",
-    "influenced_value_sdr": "influenced_value_sdr",
-    "account_id": "account_id",
-    "owner_id": "owner_id",
-}
-
 PERIOD_COLUMNS = ["fiscal_quarter_start_date", "fiscal_quarter_end_date", "fiscal_month_start_date",
                   MONTH, "date_key", "fiscal_month", "fiscal_mo_end_ind"]
-SNAPSHOT_COLUMNS = [KEY, "opportunity_id", "created_date", "dv_hard_deleted_date", *PERIOD_COLUMNS,
-                    *FILLED, "rowtype"]
-
-# Types of the stored snapshot, which an empty one can't tell by itself.
-SNAPSHOT_SCHEMA = (
-    "opportunity_hashkey string, opportunity_id string, created_date date, dv_hard_deleted_date date, "
-    "fiscal_quarter_start_date date, fiscal_quarter_end_date date, fiscal_month_start_date date, "
-    "fiscal_month_end_date date, date_key int, fiscal_month string, fiscal_mo_end_ind string, "
-    "load_date_timestamp timestamp_ntz, last_modified_timestamp timestamp_ntz, system_modstamp timestamp_ntz, "
-    "name string, sourced_by string, stage_name string, type string, lead_source string, close_date date, "
-    "forecast_sales_acv decimal(18,2), influenced_by string, influenced_value_customer_success decimal(18,2), "
-    "influenced_value_marketing decimal(18,2), influenced_value_partner decimal(18,2), "
-    "influenced_value_sdr decimal(18,2), account_id string, owner_id string, rowtype string")
 
 # Version order: latest load, then latest system stamp, then latest change.
 VERSION_ORDER = ["load_date", "system_modstamp", "last_modified_date"]
 
-VERSION_COLUMNS = [
-    KEY, "opportunity_id", "load_date", "load_day", "load_month_end", "created_date", "created_day",
-    "created_month_end", "last_modified_date", "system_modstamp", "dv_hard_deleted_day", "deleted_month_end",
-    "close_date", "name", "sourced_by", "stage_name", "type", "lead_source", "influenced_by", "account_id",
-    "owner_id", "forecast_sales_acv", "influenced_value_customer_success", "influenced_value_marketing",
-    "influenced_value_partner", "influenced_value_sdr", "is_deleted", "dv_hard_deleted",
-]
+
+@dataclass(frozen=True)
+class Entity:
+    """An entity of the vault: ``name`` gives its tables and keys, ``attributes`` the columns that its snapshot keeps, with their types."""
+
+    name: str
+    attributes: dict[str, str]
+    # Satellite columns after the key and the times, in stored order; by default the attributes.
+    details: tuple[str, ...] = ()
+
+    @property
+    def key(self) -> str:
+        return f"{self.name}_hashkey"
+
+    @property
+    def id(self) -> str:
+        return f"{self.name}_id"
+
+    @property
+    def hub(self) -> str:
+        return f"{self.name}_hub"
+
+    @property
+    def satellite(self) -> str:
+        return f"{self.name}_sat"
+
+    @property
+    def satellite_columns(self) -> list[str]:
+        return [self.key, "load_date", "dv_hard_deleted_date", "created_date", "last_modified_date", "system_modstamp",
+                *(self.details or self.attributes)]
+
+    @property
+    def version_columns(self) -> list[str]:
+        return [self.key, self.id, "load_date", "load_day", "load_month_end", "created_date", "created_day", "created_month_end",
+                "last_modified_date", "system_modstamp", "dv_hard_deleted_day", "deleted_month_end", *(self.details or self.attributes)]
+
+    @property
+    def filled(self) -> dict[str, str]:
+        """Snapshot column -> version column, for the columns filled from earlier months."""
+        return {"load_date_timestamp": "load_date", "last_modified_timestamp": "last_modified_date", "system_modstamp": "system_modstamp",
+                **{c: c for c in self.attributes}}
+
+    @property
+    def snapshot_columns(self) -> list[str]:
+        return [self.key, self.id, "created_date", "dv_hard_deleted_date", *PERIOD_COLUMNS, *self.filled, "rowtype"]
+
+    @property
+    def snapshot_schema(self) -> str:
+        """Types of the stored snapshot, which an empty one can't tell by itself."""
+        types = {"date_key": "int", "fiscal_month": "string", "fiscal_mo_end_ind": "string", "rowtype": "string", self.key: "string",
+                 self.id: "string", "load_date_timestamp": "timestamp_ntz", "last_modified_timestamp": "timestamp_ntz",
+                 "system_modstamp": "timestamp_ntz", **self.attributes}
+        return ", ".join(f"{c} {types.get(c, 'date')}" for c in self.snapshot_columns)
+
+
+_INFLUENCED = {f"influenced_value_{by}": "decimal(18,2)" for by in ("customer_success", "marketing", "partner", "sdr")}
+OPPORTUNITY = Entity(
+    "opportunity",
+    {"name": "string", "sourced_by": "string", "stage_name": "string", "type": "string", "lead_source": "string", "close_date": "date",
+     "forecast_sales_acv": "decimal(18,2)", "influenced_by": "string", **_INFLUENCED, "account_id": "string", "owner_id": "string"},
+    details=("close_date", "name", "sourced_by", "stage_name", "type", "lead_source", "influenced_by", "account_id", "owner_id",
+             "forecast_sales_acv", *_INFLUENCED, "is_deleted", "dv_hard_deleted"))
+ACCOUNT = Entity("account", dict.fromkeys(["name", "industry", "account_geo", "account_segment", "type", "owner_id"], "string"))
+
+# The opportunity reports below read these columns.
+KEY = OPPORTUNITY.key
 
 
 @dataclass(frozen=True)
@@ -129,15 +144,14 @@ def _month_in(day: Column, start: dt.date, end: dt.date) -> Column:
     return F.when(day.between(F.lit(start), F.lit(end)), F.last_day(day))
 
 
-def satellite_versions(sat: DataFrame, hub: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def satellite_versions(sat: DataFrame, hub: DataFrame, start: dt.date, end: dt.date, entity: Entity = OPPORTUNITY) -> DataFrame:
     """Versions loaded on or before ``end``, localized, with business id and months.
 
     The load filter compares the raw load time, so it reaches the Parquet scan.
     """
     s = sat.filter(F.col("load_date") < ts_literal(end + dt.timedelta(days=1)))
     s = localize_timestamps(s)
-    h = hub.select(F.col("opportunity_hashkey"), F.col("id").alias("opportunity_id"))
-    s = s.join(h, KEY, "left")
+    s = s.join(hub.select(entity.key, F.col("id").alias(entity.id)), entity.key, "left")
     load_day = F.to_date("load_date")
     del_day = F.to_date("dv_hard_deleted_date")
     created_day = F.to_date("created_date")
@@ -150,7 +164,7 @@ def satellite_versions(sat: DataFrame, hub: DataFrame, start: dt.date, end: dt.d
         "deleted_month_end": F.when(del_day == F.lit(OPEN_END), F.lit(OPEN_END))
                               .otherwise(_month_in(del_day, start, end)),
     })
-    return s.select(*VERSION_COLUMNS)
+    return s.select(*entity.version_columns)
 
 
 def _version_struct(cols: list[str]) -> Column:
@@ -158,38 +172,36 @@ def _version_struct(cols: list[str]) -> Column:
     return F.struct(*VERSION_ORDER, *rest)
 
 
-def version_months(versions: DataFrame) -> DataFrame:
+def version_months(versions: DataFrame, entity: Entity = OPPORTUNITY) -> DataFrame:
     """One row per (key, load month), NULL month included: the month's last version and minima.
 
     ``max`` over a struct led by the order keys picks the latest version
     (NULLs lowest; identical repeats collapse), and runs as a partial
     aggregation before the shuffle.
     """
-    cols = [c for c in versions.columns if c not in (KEY, "load_month_end")]
-    return (versions.groupBy(KEY, "load_month_end")
+    cols = [c for c in versions.columns if c not in (entity.key, "load_month_end")]
+    return (versions.groupBy(entity.key, "load_month_end")
             .agg(F.max(_version_struct(cols)).alias("_v"),
-                 F.max("opportunity_id").alias("_id"),
+                 F.max(entity.id).alias("_id"),
                  F.min("created_day").alias("_created_day"),
                  F.min("dv_hard_deleted_day").alias("_del_day"),
                  F.min("deleted_month_end").alias("_del_month")))
 
 
-def latest_per_period(versions: DataFrame, months: DataFrame | None = None) -> DataFrame:
+def latest_per_period(versions: DataFrame, entity: Entity = OPPORTUNITY) -> DataFrame:
     """The last loaded version of each entity in each load month (loads in range only)."""
-    months = version_months(versions) if months is None else months
-    picked = months.filter(F.col("load_month_end").isNotNull()).select(KEY, "load_month_end", "_v.*")
-    return picked.select(*[c for c in VERSION_COLUMNS if c in picked.columns])
+    picked = version_months(versions, entity).filter(F.col("load_month_end").isNotNull())
+    return picked.select(entity.key, "load_month_end", "_v.*").select(*entity.version_columns)
 
 
-def entity_lifespan(versions: DataFrame, months: DataFrame | None = None) -> DataFrame:
+def entity_lifespan(versions: DataFrame, entity: Entity = OPPORTUNITY) -> DataFrame:
     """Per entity: earliest creation day and month, earliest delete date and delete month."""
-    months = version_months(versions) if months is None else months
-    return (months.groupBy(KEY)
-            .agg(F.max("_id").alias("opportunity_id"),
-                 F.min("_created_day").alias("created_day"),
-                 F.min("_del_day").alias("dv_hard_deleted_date"),
-                 F.min("_del_month").alias("deleted_month_end"))
-            .select(KEY, "opportunity_id", "created_day", F.last_day("created_day").alias("created_month_end"),
+    return (versions.groupBy(entity.key)
+            .agg(F.max(entity.id).alias(entity.id),
+                 F.min("created_day").alias("created_day"),
+                 F.min("dv_hard_deleted_day").alias("dv_hard_deleted_date"),
+                 F.min("deleted_month_end").alias("deleted_month_end"))
+            .select(entity.key, entity.id, "created_day", F.last_day("created_day").alias("created_month_end"),
                     "dv_hard_deleted_date", "deleted_month_end"))
 
 
@@ -205,7 +217,8 @@ def period_columns(month_end: Column, cal: FiscalCalendar) -> dict[str, Column]:
     }
 
 
-def entity_period_spine(lifespans: DataFrame, rng: SnapshotRange, cal: FiscalCalendar | None = None) -> DataFrame:
+def entity_period_spine(lifespans: DataFrame, rng: SnapshotRange, cal: FiscalCalendar | None = None,
+                        entity: Entity = OPPORTUNITY) -> DataFrame:
     """One row per entity and month end in range with creation month <= M < deletion month.
 
     An entity without a creation or deletion month has no rows.
@@ -218,80 +231,74 @@ def entity_period_spine(lifespans: DataFrame, rng: SnapshotRange, cal: FiscalCal
     starts = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
     spine = (lifespans.withColumn("_ms", F.explode(starts))
              .withColumn(MONTH, F.last_day("_ms")))
-    return spine.select(KEY, "opportunity_id", "created_day", "dv_hard_deleted_date", MONTH,
+    return spine.select(entity.key, entity.id, "created_day", "dv_hard_deleted_date", MONTH,
                         *[e.alias(n) for n, e in period_columns(F.col(MONTH), cal).items()])
 
 
-def _version_values(latest: DataFrame) -> DataFrame:
-    """Versions keyed by (key, month) with snapshot column names."""
-    return latest.select(KEY, F.col("load_month_end").alias(MONTH),
-                         *[F.col(src).alias(out) for out, src in FILLED.items()],
-                         F.lit(None).cast("string").alias("_rowtype"), F.lit(2).alias("_pr"))
+def _version_states(months: DataFrame, month: Column, entity: Entity) -> DataFrame:
+    """The rows of ``version_months`` as states of their entity from ``month`` on, under the snapshot's column names."""
+    return months.select(entity.key, month.alias("_month"), "_id", "_created_day", "_del_day", "_del_month", F.lit(2).alias("_pr"),
+                         F.lit("Transaction").alias("_rowtype"), *[F.col(f"_v.{source}").alias(c) for c, source in entity.filled.items()])
 
 
-def _fill(joined: DataFrame, fill: str) -> DataFrame:
-    """Fill months without a version from earlier months (``fill`` is 'column' or 'row').
+def fill_periods(states: DataFrame, rng: SnapshotRange, entity: Entity = OPPORTUNITY, fill: str = "column",
+                 cal: FiscalCalendar | None = None, before: dt.date | None = None) -> DataFrame:
+    """One row per entity and month end in range with creation month <= M < deletion month, from its first state on.
 
-    ``joined`` has the spine columns, the filled columns (NULL where no version
-    matched) and ``_has``, ``_rowtype``, ``_pr`` of the matched version. Rows
-    with ``_pr`` 1 are seeds: kept as they are, never refilled.
+    A month with a state of its own keeps that state's values. The months up to
+    the next state are Generated: with ``fill`` 'column' each column takes its last
+    non-NULL value so far, with 'row' the last state is repeated as it is. States
+    outside the entity's lifespan don't count, except those of the month
+    ``before``. Every row of ``states``, also one without a month, counts for the
+    lifespan; an entity without a creation or deletion month has no rows.
     """
-    w = Window.partitionBy(KEY).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    has = F.coalesce(F.col("_has"), F.lit(False))
-    if fill == "column":
-        values = {c: F.when(has, F.col(c)).otherwise(F.last(c, ignorenulls=True).over(w)) for c in FILLED}
-    elif fill == "row":
-        carried = F.last(F.when(has, F.struct(*FILLED)), ignorenulls=True).over(w)
-        values = {c: F.when(has, F.col(c)).otherwise(carried[c]) for c in FILLED}
-    else:
+    if fill not in ("column", "row"):
         raise ValueError(f"fill must be 'column' or 'row', not {fill!r}")
-    out = joined.withColumns(values).withColumns({
-        "rowtype": F.when(has, F.coalesce(F.col("_rowtype"), F.lit("Transaction"))).otherwise("Generated"),
-        "pr": F.when(has & (F.col("_pr") == 1), 1).otherwise(2),
-    })
-    return out.filter(F.col("load_date_timestamp").isNotNull())
-
-
-def fill_periods(spine: DataFrame, latest: DataFrame, fill: str = "column") -> DataFrame:
-    """Join the spine to each month's version; months without one are Generated and filled."""
-    v = _version_values(latest).withColumn("_has", F.lit(True))
-    joined = spine.join(v, [KEY, MONTH], "left")
-    out = _fill(joined, fill)
-    return out.select(KEY, "opportunity_id", F.col("created_day").alias("created_date"),
-                      "dv_hard_deleted_date", *PERIOD_COLUMNS, *FILLED, "rowtype")
-
-
-def _carried_versions(months: DataFrame, rng: SnapshotRange) -> DataFrame:
-    """Each entity's last version loaded before the range, placed in the month before it."""
-    seed_month = rng.first_month_start - dt.timedelta(days=1)
-    pre = months.filter(F.col("load_month_end").isNull() & (F.col("_v.load_day") < F.lit(rng.start)))
-    return pre.select(KEY, "_v.*").withColumn("load_month_end", F.lit(seed_month))
+    cal = cal or FiscalCalendar()
+    own, columns = Window.partitionBy(entity.key), list(entity.filled)
+    born, gone = F.last_day("created_date"), F.col("_gone")
+    lived = states.withColumns({
+        entity.id: F.max("_id").over(own), "created_date": F.min("_created_day").over(own),
+        "dv_hard_deleted_date": F.min("_del_day").over(own), "_gone": F.min("_del_month").over(own)})
+    inside = (F.col("_month") >= born) & (F.col("_month") < gone)
+    if before:
+        inside |= (F.col("_month") == F.lit(before)) & born.isNotNull() & gone.isNotNull()
+    in_order = own.orderBy("_month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.struct(*[F.last(c, ignorenulls=True).over(so_far).alias(c) if fill == "column" else F.col(c) for c in columns])
+    lived = lived.filter(inside).withColumns({"_next": F.lead("_month").over(in_order), "_carried": carried})
+
+    def month_before(day: Column) -> Column:
+        return F.add_months(F.trunc(day, "month"), -1)
+
+    low = F.greatest(F.trunc("_month", "month"), F.trunc(born, "month"), F.lit(rng.first_month_start))
+    high = F.least(F.lit(rng.last_month_start), month_before(gone), month_before(F.col("_next")))
+    months = F.when(low <= high, F.sequence(low, high, F.expr("INTERVAL 1 MONTH")))
+    rows = lived.withColumn("_start", F.explode(months)).withColumn(MONTH, F.last_day("_start"))
+    itself = F.col(MONTH) == F.col("_month")
+    return rows.select(
+        entity.key, entity.id, "created_date", "dv_hard_deleted_date", MONTH,
+        *[e.alias(n) for n, e in period_columns(F.col(MONTH), cal).items()],
+        *[F.when(itself, F.col(c)).otherwise(F.col("_carried")[c]).alias(c) for c in columns],
+        F.when(itself, F.col("_rowtype")).otherwise("Generated").alias("rowtype"),
+        F.when(itself, F.col("_pr")).otherwise(2).alias("pr"))
 
 
 def snapshot_full(sat: DataFrame, hub: DataFrame, rng: SnapshotRange, fill: str = "column",
-                  carry_in: bool = False, cal: FiscalCalendar | None = None) -> DataFrame:
-    """Every entity at every month end of the range (29 columns).
+                  carry_in: bool = False, cal: FiscalCalendar | None = None, entity: Entity = OPPORTUNITY) -> DataFrame:
+    """Every entity at every month end of the range.
 
     With ``carry_in``, each entity's last version loaded before the range
     seeds the months until its first version in range.
     """
-    cal = cal or FiscalCalendar()
-    versions = satellite_versions(sat, hub, rng.start, rng.end)
-    months = version_months(versions)
-    life = entity_lifespan(versions, months)
-    spine = entity_period_spine(life, rng, cal)
-    latest = latest_per_period(versions, months)
-    if not carry_in:
-        return fill_periods(spine, latest, fill)
-    seed_month = rng.first_month_start - dt.timedelta(days=1)
-    carried = _carried_versions(months, rng)
-    seed_spine = (life.join(carried.select(KEY), KEY, "left_semi")
-                  .select(KEY, "opportunity_id", "created_day", "dv_hard_deleted_date",
-                          F.lit(seed_month).alias(MONTH),
-                          *[e.alias(n) for n, e in period_columns(F.lit(seed_month), cal).items()]))
-    latest_all = latest.unionByName(carried.select(*latest.columns))
-    out = fill_periods(spine.unionByName(seed_spine), latest_all, fill)
-    return out.filter(F.col(MONTH) >= F.lit(rng.start))
+    months = version_months(satellite_versions(sat, hub, rng.start, rng.end, entity), entity)
+    month, seed_month = F.col("load_month_end"), None
+    if carry_in:
+        seed_month = rng.first_month_start - dt.timedelta(days=1)
+        # Only versions loaded before the range have no month.
+        month = F.coalesce(month, F.lit(seed_month))
+    states = _version_states(months, month, entity)
+    return fill_periods(states, rng, entity, fill, cal, before=seed_month).select(*entity.snapshot_columns)
 
 
 # ---------------------------------------------------------------------------
@@ -320,8 +327,8 @@ def incremental_window(snapshot: DataFrame, sat: DataFrame, as_of: dt.date,
 
 
 def snapshot_delta(snapshot: DataFrame, sat: DataFrame, hub: DataFrame, as_of: dt.date,
-                   cal: FiscalCalendar | None = None, fill: str = "column") -> DataFrame:
-    """Seed month plus every closed month since, from the seed rows and new versions (30 columns).
+                   cal: FiscalCalendar | None = None, fill: str = "column", entity: Entity = OPPORTUNITY) -> DataFrame:
+    """Seed month plus every closed month since, from the seed rows and new versions; one column more than the snapshot.
 
     Seed rows (the stored rows at the mark, read by partition) act as versions
     of the mark month with priority 1, treated as not deleted; they keep their
@@ -329,44 +336,27 @@ def snapshot_delta(snapshot: DataFrame, sat: DataFrame, hub: DataFrame, as_of: d
     so a deletion earlier in the mark month, loaded after it, leaves the seed row
     in place for its date to be stamped.
     """
-    cal = cal or FiscalCalendar()
     mark = high_water_mark(snapshot)
     window_end = previous_month_end(as_of)
-    new_sat = incremental_window(snapshot, sat, as_of, mark)
-    versions = satellite_versions(new_sat, hub, mark, window_end)
-    months = version_months(versions)
-    new_latest = latest_per_period(versions, months)
-    seed = snapshot.filter(F.col(MONTH) == F.lit(mark))
+    new = satellite_versions(incremental_window(snapshot, sat, as_of, mark), hub, mark, window_end, entity)
+    states = _version_states(version_months(new, entity), F.col("load_month_end"), entity)
     open_end = F.lit(OPEN_END)
-    seed_life = seed.select(KEY, F.col("opportunity_id").alias("_id"),
-                            F.col("created_date").alias("_created_day"),
-                            open_end.alias("_del_day"), open_end.alias("_del_month"))
-    life = (months.select(KEY, "_id", "_created_day", "_del_day", "_del_month")
-            .unionByName(seed_life)
-            .groupBy(KEY)
-            .agg(F.max("_id").alias("opportunity_id"),
-                 F.min("_created_day").alias("created_day"),
-                 F.min("_del_day").alias("dv_hard_deleted_date"),
-                 F.min("_del_month").alias("deleted_month_end"))
-            .withColumn("created_month_end", F.last_day("created_day")))
-    spine = entity_period_spine(life, SnapshotRange(mark, window_end), cal)
-    seed_values = seed.select(KEY, MONTH, *FILLED, F.col("rowtype").alias("_rowtype"), F.lit(1).alias("_pr"))
-    sources = _version_values(new_latest).unionByName(seed_values).withColumn("_has", F.lit(True))
-    joined = spine.join(sources, [KEY, MONTH], "left")
-    out = _fill(joined, fill)
-    return out.select(KEY, "opportunity_id", F.col("created_day").alias("created_date"),
-                      "dv_hard_deleted_date", *PERIOD_COLUMNS, *FILLED, "rowtype", F.col("pr").cast("int"))
-
-
-def delta_deletes(delta: DataFrame) -> DataFrame:
+    seeds = snapshot.filter(F.col(MONTH) == F.lit(mark)).select(
+        entity.key, F.col(MONTH).alias("_month"), F.col(entity.id).alias("_id"), F.col("created_date").alias("_created_day"),
+        open_end.alias("_del_day"), open_end.alias("_del_month"), F.lit(1).alias("_pr"), F.col("rowtype").alias("_rowtype"), *entity.filled)
+    filled = fill_periods(states.unionByName(seeds), SnapshotRange(mark, window_end), entity, fill, cal)
+    return filled.select(*entity.snapshot_columns, "pr")
+
+
+def delta_deletes(delta: DataFrame, entity: Entity = OPPORTUNITY) -> DataFrame:
     """Per key, the latest real delete date among the delta's rows, seed rows included."""
     return (delta.filter(F.col("dv_hard_deleted_date") < F.lit(OPEN_END))
-            .groupBy(KEY).agg(F.max("dv_hard_deleted_date").alias("dv_hard_deleted_date")))
+            .groupBy(entity.key).agg(F.max("dv_hard_deleted_date").alias("dv_hard_deleted_date")))
 
 
 def published_rows(delta: DataFrame) -> DataFrame:
     """The delta rows to publish: priority 2, without the priority column."""
-    return delta.filter(F.col("pr") == 2).select(*SNAPSHOT_COLUMNS)
+    return delta.filter(F.col("pr") == 2).drop("pr")
 
 
 # ---------------------------------------------------------------------------
@@ -380,7 +370,7 @@ def state_as_of(sat: DataFrame, hub: DataFrame, at: str) -> DataFrame:
     """
     at_ts = F.lit(at).cast("timestamp_ntz")
     s = localize_timestamps(sat.filter(F.col("load_date") <= at_ts))
-    value_cols = [c for c in SATELLITE_COLUMNS if c != KEY and c not in ("is_deleted", "dv_hard_deleted")]
+    value_cols = [c for c in OPPORTUNITY.satellite_columns if c != KEY and c not in ("is_deleted", "dv_hard_deleted")]
     deleted = ((F.col("dv_hard_deleted_date") != ts_literal(OPEN_END)) & (F.col("dv_hard_deleted_date") <= at_ts))
     picked = (s.groupBy(KEY)
               .agg(F.max(_version_struct(value_cols + ["is_deleted", "dv_hard_deleted"])).alias("_v"),
@@ -490,10 +480,10 @@ def forecast_accuracy(snapshot: DataFrame, rng: SnapshotRange, won_stage: str =
                  total(won, "value").alias("won_acv"), total(won & is_open, "value").alias("won_from_open_acv")))
 
 
-def snapshot_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+def snapshot_drift(stored: DataFrame, rebuilt: DataFrame, entity: Entity = OPPORTUNITY) -> DataFrame:
     """Rows in which a stored snapshot differs from a rebuilt one, with the names of the differing columns."""
-    keys = [KEY, MONTH]
-    columns = sorted(c for c in SNAPSHOT_COLUMNS if c not in keys)
+    keys = [entity.key, MONTH]
+    columns = sorted(c for c in entity.snapshot_columns if c not in keys)
     old = stored.select(*keys, F.struct(*columns).alias("old"))
     new = rebuilt.select(*keys, F.struct(*columns).alias("new"))
     changed = F.concat_ws(",", *[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns])

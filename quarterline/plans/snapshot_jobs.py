@@ -1,4 +1,4 @@
-"""Month-end opportunity snapshot jobs: full rebuild, incremental refresh, reports.
+"""Month-end snapshot jobs for opportunities and accounts: full rebuild, incremental refresh, reports.
 
 The stored snapshot is Parquet partitioned by month end. The full job
 replaces it whole; the incremental job stages its delta first, stamps
@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterline.operators import snapshots as S
-from quarterline.sources.sinks import StoredTable, run_dir, stage
+from quarterline.operators.snapshots import ACCOUNT, OPPORTUNITY, Entity
+from quarterline.sources.sinks import run_dir, stage
+from quarterline.sources.snapshot_store import StoredSnapshot
 from quarterline.sources.tables import HUB, SATELLITE, Tables
 
 DEFAULT_START = dt.date(2019, 8, 1)
@@ -27,15 +29,15 @@ def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-def snapshot_table(spark: SparkSession, path: str) -> StoredTable:
+def snapshot_table(spark: SparkSession, path: str, entity: Entity = OPPORTUNITY) -> StoredSnapshot:
     """The stored snapshot at ``path``, partitioned by month end."""
-    return StoredTable(spark, path, S.MONTH, S.SNAPSHOT_COLUMNS, S.SNAPSHOT_SCHEMA)
+    return StoredSnapshot(spark, path, entity)
 
 
 # -- steps of the full job ---------------------------------------------------
 
 def localize_timestamps(spark: SparkSession, base: str) -> DataFrame:
-    return S.localize_timestamps(_t(spark, base)[SATELLITE]).select(*S.SATELLITE_COLUMNS)
+    return S.localize_timestamps(_t(spark, base)[SATELLITE]).select(*OPPORTUNITY.satellite_columns)
 
 
 def _versions(spark: SparkSession, base: str, rng: S.SnapshotRange = FULL) -> DataFrame:
@@ -70,11 +72,11 @@ def fill_month_ends(spark: SparkSession, base: str) -> DataFrame:
 # -- full rebuild ------------------------------------------------------------
 
 def rebuild(spark: SparkSession, base: str, path: str, rng: S.SnapshotRange = FULL, fill: str = "column",
-            carry_in: bool = False) -> DataFrame:
-    """Rebuild the snapshot for ``rng``, replace the stored table whole, and read it back."""
+            carry_in: bool = False, entity: Entity = OPPORTUNITY) -> DataFrame:
+    """Rebuild the snapshot of ``entity`` for ``rng``, replace the stored table whole, and read it back."""
     t = _t(spark, base)
-    snap = S.snapshot_full(t[SATELLITE], t[HUB], rng, fill=fill, carry_in=carry_in)
-    table = snapshot_table(spark, path)
+    snap = S.snapshot_full(t[entity.satellite], t[entity.hub], rng, fill=fill, carry_in=carry_in, entity=entity)
+    table = snapshot_table(spark, path, entity)
     table.replace_all(snap)
     return table.read()
 
@@ -83,6 +85,11 @@ def snapshot_full_rebuild(spark: SparkSession, base: str, path: str | None = Non
     return rebuild(spark, base, path or run_dir(spark, "snapshot"))
 
 
+def account_snapshot_rebuild(spark: SparkSession, base: str, path: str | None = None, rng: S.SnapshotRange = FULL) -> DataFrame:
+    """The month-end snapshot of CRM accounts: segment, geography, type and owner as they stood."""
+    return rebuild(spark, base, path or run_dir(spark, "account_snapshot"), rng, entity=ACCOUNT)
+
+
 def snapshot_full_carry_in(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     return rebuild(spark, base, path or run_dir(spark, "snapshot"), carry_in=True)
 
@@ -96,7 +103,7 @@ def snapshot_full_row_fill(spark: SparkSession, base: str, path: str | None = No
 def incremental_window(spark: SparkSession, base: str, path: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Satellite rows loaded after the stored snapshot's mark, up to the last closed month end."""
     snap = snapshot_table(spark, path).read()
-    return S.incremental_window(snap, _t(spark, base)[SATELLITE], as_of).select(*S.SATELLITE_COLUMNS)
+    return S.incremental_window(snap, _t(spark, base)[SATELLITE], as_of).select(*OPPORTUNITY.satellite_columns)
 
 
 def snapshot_delta(spark: SparkSession, base: str, path: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -105,42 +112,39 @@ def snapshot_delta(spark: SparkSession, base: str, path: str, as_of: dt.date = D
 
 
 def staged_delta(spark: SparkSession, base: str, path: str, as_of: dt.date = DEFAULT_AS_OF,
-                 sat: DataFrame | None = None, fill: str = "column") -> DataFrame:
+                 sat: DataFrame | None = None, fill: str = "column", entity: Entity = OPPORTUNITY) -> DataFrame:
     """The delta written to its own folder and read back, before the stored table changes."""
     t = _t(spark, base)
-    sat = t[SATELLITE] if sat is None else sat
-    delta = S.snapshot_delta(snapshot_table(spark, path).read(), sat, t[HUB], as_of, fill=fill)
+    sat = t[entity.satellite] if sat is None else sat
+    delta = S.snapshot_delta(snapshot_table(spark, path, entity).read(), sat, t[entity.hub], as_of, fill=fill, entity=entity)
     return stage(delta, run_dir(spark, "snapshot_delta"))
 
 
-def publish_delta(spark: SparkSession, path: str, delta: DataFrame) -> DataFrame:
+def publish_delta(spark: SparkSession, path: str, delta: DataFrame, entity: Entity = OPPORTUNITY) -> DataFrame:
     """Replace the months holding new delta rows; seed month and history untouched."""
-    table = snapshot_table(spark, path)
-    table.replace_partitions(S.published_rows(delta))
+    table = snapshot_table(spark, path, entity)
+    table.publish(S.published_rows(delta))
     return table.read()
 
 
-def backfill_deletes(spark: SparkSession, path: str, delta: DataFrame) -> DataFrame:
-    """Stamp each key's latest real delete date from the delta on all its stored rows."""
-    table = snapshot_table(spark, path)
-    deletes = S.delta_deletes(delta)
-    table.update_matched(deletes, on=S.KEY,
-                         set_cols={"dv_hard_deleted_date": S.F.col("src_dv_hard_deleted_date")},
-                         staging=run_dir(spark, "snapshot_backfill"))
+def backfill_deletes(spark: SparkSession, path: str, delta: DataFrame, entity: Entity = OPPORTUNITY) -> DataFrame:
+    """Stamp each key's latest real delete date from the delta on all its stored rows, without writing them again."""
+    table = snapshot_table(spark, path, entity)
+    table.stamp(S.delta_deletes(delta, entity), S.high_water_mark(table.read()))
     return table.read()
 
 
 def refresh(spark: SparkSession, base: str, path: str, as_of: dt.date = DEFAULT_AS_OF,
-            sat: DataFrame | None = None, fill: str = "column") -> DataFrame:
+            sat: DataFrame | None = None, fill: str = "column", entity: Entity = OPPORTUNITY) -> DataFrame:
     """Monthly incremental refresh of the stored snapshot at ``path``, filled as it was built.
 
     Order matters for repeatability: the delta is staged before anything is
     written, deletions are stamped on history next, and the new months are
     published last, which moves the mark.
     """
-    delta = staged_delta(spark, base, path, as_of, sat, fill)
-    backfill_deletes(spark, path, delta)
-    return publish_delta(spark, path, delta)
+    delta = staged_delta(spark, base, path, as_of, sat, fill, entity)
+    backfill_deletes(spark, path, delta, entity)
+    return publish_delta(spark, path, delta, entity)
 
 
 # -- point in time and reports -----------------------------------------------

@@ -58,6 +58,12 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever file system holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _table_name(path: str) -> str:
     return "stored_" + hashlib.sha1(path.encode()).hexdigest()[:16]
 
@@ -81,10 +87,7 @@ class StoredTable:
 
     # -- reading ----------------------------------------------------------------
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+        return exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The stored rows, columns in the table's own order; an empty table needs its ``schema``."""

@@ -23,7 +23,6 @@ OPPORTUNITIES = "crm_opportunities"
 ENTITLEMENTS = "entitlements"
 CLUSTERS = "clusters"
 ACCOUNT_HUB = "account_hub"
-ACCOUNT_SATELLITE = "account_sat"
 CURRENCIES = "transaction_currencies"
 EXCHANGE_RATES = "exchange_rates"
 

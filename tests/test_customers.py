@@ -68,7 +68,7 @@ def test_monthly_shares_add_up_and_stand_beside_arr(spark):
 
 
 def snapshot(spark, rows: list[dict]):
-    schema = spark.createDataFrame([], S.SNAPSHOT_SCHEMA).schema
+    schema = spark.createDataFrame([], S.OPPORTUNITY.snapshot_schema).schema
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
 
 
