@@ -6,11 +6,14 @@ rows in one value.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterline.functions.decimals import scaled_money
 from quarterline.functions.fiscal import FiscalCalendar
+from quarterline.operators.snapshots import ACCOUNT, MONTH
 
 SUM = "decimal(38,15)"
 
@@ -115,12 +118,58 @@ def monthly_recognition(billable: DataFrame, arr: DataFrame, cal: FiscalCalendar
                     F.coalesce("_recognized", F.lit(0)).cast(SUM).alias("recognized_amount"), "arr_amount"))
 
 
+def _account_rows(arr: DataFrame) -> DataFrame:
+    """ARR once per account and quarter, without the NULL account."""
+    return arr.filter(F.col("account_id").isNotNull()).select("account_id", "fiscal_quarter", "arr_amount").distinct()
+
+
 def arr_by_parent_customer(arr: DataFrame, tops: DataFrame) -> DataFrame:
     """ARR per topmost owner and quarter; ``tops`` (id, top) names the owner of every account in the ownership tree.
 
     An account outside the tree is its own owner. The NULL account has none and is left out.
     """
-    rows = arr.filter(F.col("account_id").isNotNull()).select("account_id", "fiscal_quarter", "arr_amount").distinct()
-    owned = rows.join(tops.withColumnRenamed("id", "account_id"), "account_id", "left")
+    owned = _account_rows(arr).join(tops.withColumnRenamed("id", "account_id"), "account_id", "left")
     return (owned.groupBy(F.coalesce("top", "account_id").alias("parent_customer_id"), "fiscal_quarter")
             .agg(F.sum("arr_amount").cast(SUM).alias("arr_amount"), F.count(F.when(F.col("arr_amount") > 0, 1)).alias("accounts_with_arr")))
+
+
+def held_at_quarter_end(snapshot: DataFrame, column: str, last: dt.date, cal: FiscalCalendar | None = None) -> DataFrame:
+    """(account_id, fiscal_quarter, ``column``) as the account snapshot has it at each quarter's last month end.
+
+    For the quarter that is still open at month end ``last``, that month counts. If
+    several vault keys share an account id, the smallest one counts.
+    """
+    cal = cal or FiscalCalendar()
+    ends = snapshot.filter((F.col(MONTH) <= F.lit(last)) & ((F.col(MONTH) == F.col("fiscal_quarter_end_date")) | (F.col(MONTH) == F.lit(last))))
+    return (ends.filter(F.col("account_id").isNotNull()).groupBy("account_id", cal.fiscal_quarter_label(F.col(MONTH)).alias("fiscal_quarter"))
+            .agg(F.min(F.struct(ACCOUNT.key, column))[column].alias(column)))
+
+
+def arr_by_owner(arr: DataFrame, owners: DataFrame) -> DataFrame:
+    """ARR per quarter and the owner that each account had at its end; accounts without a known owner form a group."""
+    owned = _account_rows(arr).join(owners, ["account_id", "fiscal_quarter"], "left")
+    return (owned.groupBy("fiscal_quarter", "owner_id")
+            .agg(F.sum("arr_amount").cast(SUM).alias("arr_amount"), F.count(F.lit(1)).alias("accounts"),
+                 F.count(F.when(F.col("arr_amount") > 0, 1)).alias("accounts_with_arr")))
+
+
+def arr_segment_restatement(arr: DataFrame, segments: DataFrame, current_quarter: str) -> DataFrame:
+    """ARR per quarter and segment, once by the segment an account had then and once by the one it has now.
+
+    ``segments`` is ``held_at_quarter_end`` of the segment. Each account adds one
+    row to its old and one to its new segment, and both are summed in one
+    grouping, so the two totals of a quarter are the same.
+    """
+    now = (segments.filter(F.col("fiscal_quarter") == current_quarter)
+           .select("account_id", F.col("account_segment").alias("_now")))
+    rows = (_account_rows(arr).join(segments, ["account_id", "fiscal_quarter"], "left").join(now, "account_id", "left"))
+    moved = (~F.col("account_segment").eqNullSafe(F.col("_now"))).cast("long")
+    none = F.lit(0).cast(SUM)
+
+    def share(segment: str, reported, restated, moves):
+        return F.struct(F.col(segment).alias("account_segment"), reported.alias("reported"), restated.alias("restated"), moves.alias("moved"))
+
+    shares = F.array(share("account_segment", F.col("arr_amount"), none, F.lit(0).cast("long")), share("_now", none, F.col("arr_amount"), moved))
+    return (rows.select("fiscal_quarter", F.inline(shares)).groupBy("fiscal_quarter", "account_segment")
+            .agg(F.sum("reported").cast(SUM).alias("arr_as_reported"), F.sum("restated").cast(SUM).alias("arr_restated"),
+                 F.sum("moved").alias("moved_accounts")))

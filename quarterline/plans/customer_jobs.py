@@ -9,20 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterline.functions.fiscal import FiscalCalendar
 from quarterline.operators import customers as U
 from quarterline.operators.hierarchy import topmost
-from quarterline.plans import quality_jobs, revenue_jobs
+from quarterline.operators.snapshots import ACCOUNT, SnapshotRange
+from quarterline.plans import quality_jobs, revenue_jobs, snapshot_jobs
 from quarterline.plans.revenue_jobs import DEFAULT_AS_OF
 from quarterline.sources.tables import ACCOUNT_HUB, Tables
 
 
+def _quarter(day: dt.date) -> str:
+    cal = FiscalCalendar()
+    return f"{cal.fiscal_year_of(day)}-Q{cal.quarter_of(day)}"
+
+
 def arr_cohorts(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return U.arr_cohorts(revenue_jobs.account_arr(spark, base, as_of))
 
 
 def entitled_without_arr(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    cal, day = FiscalCalendar(), as_of - dt.timedelta(days=1)
     return U.entitled_without_arr(
         quality_jobs.accounts_in_scope(spark, base), quality_jobs.entitlement_evidence(spark, base),
-        revenue_jobs.account_arr(spark, base, as_of), f"{cal.fiscal_year_of(day)}-Q{cal.quarter_of(day)}")
+        revenue_jobs.account_arr(spark, base, as_of), _quarter(as_of - dt.timedelta(days=1)))
 
 
 def renewals_due(spark: SparkSession, base: str) -> DataFrame:
@@ -38,3 +43,20 @@ def arr_by_parent_customer(spark: SparkSession, base: str, as_of: dt.date = DEFA
     """ARR per fiscal quarter of the customers at the top of each ownership tree, with everything below them."""
     tops = topmost(Tables(spark, base)[ACCOUNT_HUB], "id", "parent_account_id")
     return U.arr_by_parent_customer(revenue_jobs.account_totals(spark, base, as_of), tops)
+
+
+def _held(spark: SparkSession, base: str, column: str, snapshot: str | None, rng: SnapshotRange) -> DataFrame:
+    return U.held_at_quarter_end(snapshot_jobs.snapshot_of(spark, base, snapshot, rng, ACCOUNT), column, rng.end)
+
+
+def arr_by_owner(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, snapshot: str | None = None,
+                 rng: SnapshotRange = snapshot_jobs.FULL) -> DataFrame:
+    """ARR per fiscal quarter and the account owner at its end, to set quotas; ``snapshot`` is a stored account snapshot."""
+    return U.arr_by_owner(revenue_jobs.account_totals(spark, base, as_of), _held(spark, base, "owner_id", snapshot, rng))
+
+
+def arr_segment_restatement(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF, snapshot: str | None = None,
+                            rng: SnapshotRange = snapshot_jobs.FULL) -> DataFrame:
+    """ARR history by the segments of the time against the same history by today's segments."""
+    return U.arr_segment_restatement(revenue_jobs.account_totals(spark, base, as_of), _held(spark, base, "account_segment", snapshot, rng),
+                                     _quarter(rng.end))

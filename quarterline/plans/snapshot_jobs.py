@@ -154,44 +154,46 @@ def opportunity_state_as_of(spark: SparkSession, base: str, at: str = DEFAULT_AT
     return S.state_as_of(t[SATELLITE], t[HUB], at)
 
 
-def _snapshot(spark: SparkSession, base: str, path: str | None, rng: S.SnapshotRange = FULL) -> DataFrame:
+def snapshot_of(spark: SparkSession, base: str, path: str | None = None, rng: S.SnapshotRange = FULL,
+                entity: Entity = OPPORTUNITY) -> DataFrame:
+    """The snapshot stored at ``path``, or one computed from the vault tables."""
     if path:
-        return snapshot_table(spark, path).read()
+        return snapshot_table(spark, path, entity).read()
     t = _t(spark, base)
-    return S.snapshot_full(t[SATELLITE], t[HUB], rng)
+    return S.snapshot_full(t[entity.satellite], t[entity.hub], rng, entity=entity)
 
 
 def month_end_forecast_by_stage(spark: SparkSession, base: str, path: str | None = None,
         rng: S.SnapshotRange = FULL) -> DataFrame:
     """Forecast by stage from the stored snapshot at ``path`` (or a fresh rebuild)."""
-    return S.month_end_forecast_by_stage(_snapshot(spark, base, path, rng))
+    return S.month_end_forecast_by_stage(snapshot_of(spark, base, path, rng))
 
 
 def stage_moves_month_over_month(spark: SparkSession, base: str, path: str | None = None,
         rng: S.SnapshotRange = FULL) -> DataFrame:
     """Stage moves between consecutive month ends of the stored snapshot (or a fresh rebuild)."""
-    return S.stage_moves(_snapshot(spark, base, path, rng))
+    return S.stage_moves(snapshot_of(spark, base, path, rng))
 
 
 def stage_conversion(spark: SparkSession, base: str, path: str | None = None,
         rng: S.SnapshotRange = FULL) -> DataFrame:
     """Three-month win rate of open opportunities by month end and stage, from the stored snapshot."""
-    return S.stage_conversion(_snapshot(spark, base, path, rng))
+    return S.stage_conversion(snapshot_of(spark, base, path, rng))
 
 
 def quarter_end_pipeline(spark: SparkSession, base: str, path: str | None = None,
         rng: S.SnapshotRange = FULL) -> DataFrame:
     """Opportunities and forecast per fiscal quarter end and stage, against the previous quarter end."""
-    return S.quarter_end_pipeline(_snapshot(spark, base, path, rng))
+    return S.quarter_end_pipeline(snapshot_of(spark, base, path, rng))
 
 
 
 def forecast_accuracy(spark: SparkSession, base: str, path: str | None = None,
         rng: S.SnapshotRange = FULL) -> DataFrame:
     """Forecast at the first month end of each fiscal quarter against the value won by its last, per owner."""
-    return S.forecast_accuracy(_snapshot(spark, base, path, rng), rng)
+    return S.forecast_accuracy(snapshot_of(spark, base, path, rng), rng)
 
 
 def snapshot_drift_audit(spark: SparkSession, base: str, path: str, rng: S.SnapshotRange = FULL) -> DataFrame:
     """Differences between the stored snapshot at ``path`` and a rebuild, to decide when a rebuild is due."""
-    return S.snapshot_drift(snapshot_table(spark, path).read(), _snapshot(spark, base, None, rng))
+    return S.snapshot_drift(snapshot_table(spark, path).read(), snapshot_of(spark, base, None, rng))
