@@ -20,9 +20,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterline.operators.ranking import join_facts, number_in_groups
+
 FINDING_COLUMNS = ["account_id", "account_name", "customer_active_products", "customer_category",
                    "saas_customer_type", "validation_type", "validation_category", "validation_result",
                    "validation_comment"]
@@ -141,36 +143,29 @@ def opportunity_evidence(opportunities: DataFrame, rules: EvidenceRules = EVIDEN
                  F.count(F.lit(1)).alias("opportunities")))
 
 
-def explode_products(scoped: DataFrame, rules: EvidenceRules = EVIDENCE) -> DataFrame:
-    """One row per non-trial product token of each in-scope account row, classed On-Prem or SaaS.
+def product_tokens(scoped: DataFrame, rules: EvidenceRules = EVIDENCE) -> DataFrame:
+    """One row per product token of each in-scope account row, trials included. Tokens are not trimmed."""
+    pattern = "".join("\\" + ch if not ch.isalnum() else ch for ch in rules.product_separator)
+    return scoped.select("account_id", "account_name", "customer_active_products", "saas_customer_type",
+                         F.explode(F.split(F.col("customer_active_products"), pattern)).alias("token"))
 
-    Tokens are not trimmed; rank and count run over all of an account's
-    tokens, trials included, before trials are dropped.
-    """
-    sep = rules.product_separator
-    pattern = "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
-    tokens = scoped.select("account_id", "account_name", "customer_active_products", "saas_customer_type",
-                           F.explode(F.split(F.col("customer_active_products"), pattern)).alias("token"))
-    w_all = Window.partitionBy("account_id")
-    w_rank = Window.partitionBy("account_id").orderBy("token")
-    ranked = tokens.withColumns({
-        "token_rank": F.row_number().over(w_rank),
-        "token_count": F.count(F.lit(1)).over(w_all).cast("int"),
-    })
-    kept = ranked.filter(~F.col("token").contains(rules.trial_token))
-    return kept.withColumn("customer_category",
-                           F.when(F.col("token") == rules.onprem_token, "On-Prem").otherwise("SaaS"))
+
+def class_tokens(tokens: DataFrame, rules: EvidenceRules = EVIDENCE) -> DataFrame:
+    """The tokens that are no trials, classed On-Prem or SaaS."""
+    return tokens.filter(~F.col("token").contains(rules.trial_token)).withColumn(
+        "customer_category", F.when(F.col("token") == rules.onprem_token, "On-Prem").otherwise("SaaS"))
+
+
+def explode_products(scoped: DataFrame, rules: EvidenceRules = EVIDENCE) -> DataFrame:
+    """The classed tokens with their rank and count among all of the account's tokens, trials included."""
+    return class_tokens(number_in_groups(product_tokens(scoped, rules), "account_id", "token", "token_rank", "token_count"), rules)
 
 
 def customer_mix(products: DataFrame) -> DataFrame:
     """Tag each token row with its account's mix: SaaS_Only, OnPrem_Only or Both_SaaS_OnPrem."""
-    w = Window.partitionBy("account_id")
-    lo = F.min("customer_category").over(w)
-    hi = F.max("customer_category").over(w)
-    mix = (F.when((lo == "SaaS") & (hi == "SaaS"), "SaaS_Only")
-           .when((lo == "On-Prem") & (hi == "On-Prem"), "OnPrem_Only")
-           .otherwise("Both_SaaS_OnPrem"))
-    return products.withColumn("customer_type", mix)
+    low, high = F.min("customer_category"), F.max("customer_category")
+    mix = F.when(low != high, "Both_SaaS_OnPrem").when(low == "SaaS", "SaaS_Only").otherwise("OnPrem_Only")
+    return join_facts(products, products.groupBy("account_id").agg(mix.alias("customer_type")), ["account_id"])
 
 
 def _finding(df: DataFrame, rule: Rule, products: Column, category: Column) -> DataFrame:
@@ -229,7 +224,7 @@ def dq_findings(accounts: DataFrame, entitlements: DataFrame, opportunities: Dat
     entitled = entitlement_evidence(entitlements, rules)
     won = opportunity_evidence(opportunities, rules)
     claimed = claimed_clusters(clusters)
-    mix = customer_mix(explode_products(scoped, rules))
+    mix = customer_mix(class_tokens(product_tokens(scoped, rules), rules))
     parts = [
         rule_saas_unentitled(mix, entitled),
         rule_onprem_entitled(mix, claimed, entitled),

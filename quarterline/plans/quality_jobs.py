@@ -52,12 +52,12 @@ def _evidence(t: Tables):
 
 def rule_saas_unentitled(spark: SparkSession, base: str) -> DataFrame:
     scoped, entitled, _, _ = _evidence(_t(spark, base))
-    return Q.rule_saas_unentitled(Q.customer_mix(Q.explode_products(scoped)), entitled)
+    return Q.rule_saas_unentitled(Q.customer_mix(Q.class_tokens(Q.product_tokens(scoped))), entitled)
 
 
 def rule_onprem_entitled(spark: SparkSession, base: str) -> DataFrame:
     scoped, entitled, _, claimed = _evidence(_t(spark, base))
-    return Q.rule_onprem_entitled(Q.customer_mix(Q.explode_products(scoped)), claimed, entitled)
+    return Q.rule_onprem_entitled(Q.customer_mix(Q.class_tokens(Q.product_tokens(scoped))), claimed, entitled)
 
 
 def rule_blank_entitled(spark: SparkSession, base: str) -> DataFrame:
