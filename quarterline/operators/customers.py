@@ -173,3 +173,41 @@ def arr_segment_restatement(arr: DataFrame, segments: DataFrame, current_quarter
     return (rows.select("fiscal_quarter", F.inline(shares)).groupBy("fiscal_quarter", "account_segment")
             .agg(F.sum("reported").cast(SUM).alias("arr_as_reported"), F.sum("restated").cast(SUM).alias("arr_restated"),
                  F.sum("moved").alias("moved_accounts")))
+
+
+def arr_in_force_daily(billable: DataFrame) -> DataFrame:
+    """ARR, lines and accounts in force on every day from the first term's start to the last one's end.
+
+    Each line is an event on the day it starts and one on the day after it ends,
+    and sums over the days in order tell what is in force. So no line is ever paired
+    with its days. An account's overlapping terms are first joined to stretches, of
+    which it has at most one at a time; they come from its start days, so an account
+    with very many lines has no more rows than days. Lines without a whole term don't
+    count, NULL amounts add nothing.
+    """
+    terms = billable.select(F.col("opp_account_id").alias("account_id"), F.col("legacy_term_start_date").alias("start"),
+                            F.col("legacy_term_end_date").alias("end"), F.coalesce("arb_amount", F.lit(0)).alias("arb")).filter("end >= start")
+    nothing, none = F.lit(0).cast(SUM), F.lit(0).cast("long")
+
+    def events(rows: DataFrame, amount, lines, accounts) -> DataFrame:
+        def event(day, *changes):
+            return F.struct(day.alias("day"), *[c.cast(kind).alias(name) for c, (name, kind) in zip(changes, kinds.items())])
+
+        kinds = {"arr": SUM, "lines": "long", "accounts": "long"}
+        return (rows.select(F.inline(F.array(event(F.col("start"), amount, lines, accounts), event(F.date_add("end", 1), -amount, -lines, -accounts))))
+                .groupBy("day").agg(F.sum("arr").alias("arr"), F.sum("lines").alias("lines"), F.sum("accounts").alias("accounts")))
+
+    by_start = terms.filter("account_id IS NOT NULL").groupBy("account_id", "start").agg(F.max("end").alias("end"))
+    in_order = Window.partitionBy("account_id").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached >= F.date_sub("start", 1), 0).otherwise(1)
+    stretches = (by_start.withColumn("opens", opens).withColumn("stretch", F.sum("opens").over(in_order))
+                 .groupBy("account_id", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+
+    changes = (events(terms, -F.col("arb"), none + 1, none).unionByName(events(stretches, nothing, none, none + 1))
+               .groupBy("day").agg(*[F.sum(c).alias(c) for c in ("arr", "lines", "accounts")]))
+    # One row per day on which something starts or ends, however many lines there are.
+    days = Window.orderBy("day")
+    totals = [F.sum(c).over(days).alias(c) for c in ("arr", "lines", "accounts")]
+    return (changes.select("day", F.date_sub(F.lead("day").over(days), 1).alias("until"), *totals).filter("until IS NOT NULL")
+            .select(F.explode(F.sequence("day", "until")).alias("day"), F.col("arr").cast(SUM).alias("arr_in_force"), "lines", "accounts"))

@@ -348,6 +348,16 @@ def snapshot_delta(snapshot: DataFrame, sat: DataFrame, hub: DataFrame, as_of: d
     return filled.select(*entity.snapshot_columns, "pr")
 
 
+def late_entities(sat: DataFrame, end: dt.date, hours: int = 720, entity: Entity = OPPORTUNITY) -> DataFrame:
+    """Keys of entities with a version that was loaded, by ``end``, more than ``hours`` after its last change.
+
+    Such a version may have reached the satellite after its month was closed. The
+    incremental refresh never picks it up.
+    """
+    late = F.col("load_date") > F.col("last_modified_date") + F.make_dt_interval(F.lit(0), F.lit(hours))
+    return sat.filter((F.col("load_date") < ts_literal(end + dt.timedelta(days=1))) & late).select(entity.key).distinct()
+
+
 def delta_deletes(delta: DataFrame, entity: Entity = OPPORTUNITY) -> DataFrame:
     """Per key, the latest real delete date among the delta's rows, seed rows included."""
     return (delta.filter(F.col("dv_hard_deleted_date") < F.lit(OPEN_END))

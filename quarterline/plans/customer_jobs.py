@@ -34,6 +34,11 @@ def renewals_due(spark: SparkSession, base: str) -> DataFrame:
     return U.renewals_due(revenue_jobs.all_billable(Tables(spark, base)))
 
 
+def arr_in_force_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Recurring business in force on every day, past and future, and the customers it covers."""
+    return U.arr_in_force_daily(revenue_jobs.all_billable(Tables(spark, base)))
+
+
 def monthly_recognition(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     billable = revenue_jobs.all_billable(Tables(spark, base))
     return U.monthly_recognition(billable, revenue_jobs.account_arr(spark, base, as_of))

@@ -117,24 +117,30 @@ def billable_lines(spark: SparkSession, base: str) -> DataFrame:
     return R.billable_lines(billings(_t(spark, base)))
 
 
-def fact_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored billings fact at ``path``, partitioned by quarter end."""
-    return StoredTable(spark, path, FACT_PARTITION, R.FACT_COLUMNS, R.FACT_SCHEMA)
+def fact_table(spark: SparkSession, path: str, currency: bool = False) -> StoredTable:
+    """The stored billings fact at ``path``, partitioned by quarter end; with ``currency``, it has the transactions' currency_code.
+
+    Quarters stored without the currency have NULLs there.
+    """
+    if not currency:
+        return StoredTable(spark, path, FACT_PARTITION, R.FACT_COLUMNS, R.FACT_SCHEMA)
+    return StoredTable(spark, path, FACT_PARTITION, [*R.FACT_COLUMNS, "currency_code"], f"{R.FACT_SCHEMA}, currency_code string")
 
 
-def load_quarter(spark: SparkSession, base: str, fact_path: str, quarter_end: dt.date) -> DataFrame:
+def load_quarter(spark: SparkSession, base: str, fact_path: str, quarter_end: dt.date, currency: bool = False) -> DataFrame:
     """Replace one quarter of the stored fact with that quarter's billings; repeat-safe.
 
     Only the headers of the quarter are read (the date filter reaches the
     scan). The rows are staged, then written as a static overwrite of the
     named partition, so an empty quarter empties the partition.
     """
-    cal = FiscalCalendar()
-    q_start = C.cal_quarter_start(cal, quarter_end)
-    rows = billings(_t(spark, base), q_start, quarter_end)
-    staged = stage(rows, run_dir(spark, "billings_stage"))
-    fact = fact_table(spark, fact_path)
-    fact.replace_partitions(staged, values=[quarter_end])
+    t = _t(spark, base)
+    q_start = C.cal_quarter_start(FiscalCalendar(), quarter_end)
+    rows = R.keyed_billings(t[LINES], t[HEADERS], t[OPPORTUNITIES], t[ITEMS], t[LEDGER], t[END_CUSTOMERS], t[RATES], q_start, quarter_end)
+    fact = fact_table(spark, fact_path, currency)
+    if currency:
+        rows = rows.join(t[CURRENCIES].select("transaction_key", "currency_code"), "transaction_key", "left")
+    fact.replace_partitions(stage(rows.select(fact.columns), run_dir(spark, "billings_stage")), values=[quarter_end])
     return fact.read()
 
 

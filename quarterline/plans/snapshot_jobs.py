@@ -72,10 +72,10 @@ def fill_month_ends(spark: SparkSession, base: str) -> DataFrame:
 # -- full rebuild ------------------------------------------------------------
 
 def rebuild(spark: SparkSession, base: str, path: str, rng: S.SnapshotRange = FULL, fill: str = "column",
-            carry_in: bool = False, entity: Entity = OPPORTUNITY) -> DataFrame:
+            carry_in: bool = False, entity: Entity = OPPORTUNITY, sat: DataFrame | None = None) -> DataFrame:
     """Rebuild the snapshot of ``entity`` for ``rng``, replace the stored table whole, and read it back."""
     t = _t(spark, base)
-    snap = S.snapshot_full(t[entity.satellite], t[entity.hub], rng, fill=fill, carry_in=carry_in, entity=entity)
+    snap = S.snapshot_full(t[entity.satellite] if sat is None else sat, t[entity.hub], rng, fill=fill, carry_in=carry_in, entity=entity)
     table = snapshot_table(spark, path, entity)
     table.replace_all(snap)
     return table.read()
@@ -147,6 +147,22 @@ def refresh(spark: SparkSession, base: str, path: str, as_of: dt.date = DEFAULT_
     return publish_delta(spark, path, delta, entity)
 
 
+def repair_late_versions(spark: SparkSession, base: str, path: str, rng: S.SnapshotRange = FULL,
+                         entity: Entity = OPPORTUNITY) -> DataFrame:
+    """Replace the stored rows of every entity with late versions by what a full rebuild has for it.
+
+    Only these entities are rebuilt, and only months in which they change are
+    written. All other rows stay as stored. A second run changes nothing.
+    """
+    t = _t(spark, base)
+    sat = t[entity.satellite]
+    keys = stage(S.late_entities(sat, rng.end, entity=entity), run_dir(spark, "late_entities"))
+    rows = stage(S.snapshot_full(sat.join(keys, entity.key, "left_semi"), t[entity.hub], rng, entity=entity), run_dir(spark, "late_rows"))
+    table = snapshot_table(spark, path, entity)
+    table.replace_entities(keys, rows, rng.end)
+    return table.read()
+
+
 # -- point in time and reports -----------------------------------------------
 
 def opportunity_state_as_of(spark: SparkSession, base: str, at: str = DEFAULT_AT) -> DataFrame:

@@ -75,7 +75,11 @@ def _ddl(df: DataFrame, partition_col: str) -> str:
 
 
 class StoredTable:
-    """A Parquet table at ``path``, partitioned by one column."""
+    """A Parquet table at ``path``, partitioned by one column.
+
+    A table gains a column when its ``columns`` and ``schema`` name it: partitions
+    written before read as NULL there, and need not be written again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_col: str, columns: Sequence[str] | None = None,
                  schema: str | None = None):
@@ -122,6 +126,10 @@ class StoredTable:
          .option("partitionOverwriteMode", "static")
          .partitionBy(self.partition_col).parquet(self.path))
 
+    def append(self, df: DataFrame) -> None:
+        """Add ``df``'s rows to the partitions they belong to. Unlike a replacement, a repeat adds them again."""
+        self._clustered(self._ordered(df)).write.mode("append").partitionBy(self.partition_col).parquet(self.path)
+
     def replace_partitions(self, df: DataFrame, values: Iterable | None = None, staging: str | None = None) -> None:
         """Replace the partitions holding rows of ``df``; empty any of ``values`` it lacks.
 

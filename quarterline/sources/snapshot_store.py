@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.operators.joins import broadcast_checked
 from quarterline.operators.snapshots import MONTH, Entity
-from quarterline.sources.sinks import StoredTable, exists
+from quarterline.sources.sinks import StoredTable, exists, run_dir, stage
 
 DELETED = "dv_hard_deleted_date"
 
@@ -35,10 +35,10 @@ class StoredSnapshot:
         rows, key = self.months.read(), self.entity.key
         if not exists(self.spark, self.deletes):
             return rows
-        stamps = (self.spark.read.schema(f"{key} string, _deleted date, _through date").option("basePath", self.deletes)
+        stamps = (self.spark.read.schema(f"{key} string, _deleted date, _through date, _run string").option("basePath", self.deletes)
                   .parquet(f"{self.deletes}/*"))
-        last = stamps.groupBy(key).agg(F.max(F.struct("_through", "_deleted")).alias("_stamp"))
-        stamped = F.when(F.col(MONTH) <= F.col("_stamp._through"), F.col("_stamp._deleted")).otherwise(F.col(DELETED))
+        last = stamps.groupBy(key).agg(F.max(F.struct("_run", "_through", "_deleted")).alias("_stamp"))
+        stamped = F.coalesce(F.when(F.col(MONTH) <= F.col("_stamp._through"), F.col("_stamp._deleted")), F.col(DELETED))
         return rows.join(broadcast_checked(last), key, "left").withColumn(DELETED, stamped).select(rows.columns)
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -51,5 +51,25 @@ class StoredSnapshot:
 
     def stamp(self, deletes: DataFrame, through: dt.date) -> None:
         """Set the delete date of each key in ``deletes`` on all its rows up to month end ``through``; a repeat changes nothing."""
-        (deletes.select(self.entity.key, F.col(DELETED).alias("_deleted"))
-         .write.mode("overwrite").parquet(f"{self.deletes}/_through={through}"))
+        self._write(deletes, F.col(DELETED), through, "stamp")
+
+    def _write(self, keys: DataFrame, deleted: Column, through: dt.date, kind: str) -> None:
+        # The names sort as the runs follow each other: a refresh stamps the month that an earlier repair ended with.
+        (keys.select(self.entity.key, deleted.cast("date").alias("_deleted"), F.lit(through).alias("_through"))
+         .write.mode("overwrite").parquet(f"{self.deletes}/_run={through}-{kind}"))
+
+    def replace_entities(self, keys: DataFrame, rows: DataFrame, through: dt.date) -> None:
+        """Replace all rows of the entities in ``keys`` by ``rows``, whose delete dates hold as they are.
+
+        Only months in which these entities change are written again, and the rows
+        of all other entities in them are copied. ``keys`` and ``rows`` are stored tables.
+        """
+        stored, key = self.months.read(), self.entity.key
+        old = stored.join(keys, key, "left_semi")
+        changed = old.exceptAll(rows).unionByName(rows.exceptAll(old)).select(MONTH).distinct()
+        months = [r[0] for r in changed.collect()]
+        if months:
+            inside = F.col(MONTH).isin(months)
+            new = stored.filter(inside).join(keys, key, "left_anti").unionByName(rows.filter(inside))
+            self.months.replace_partitions(stage(new, run_dir(self.spark, "snapshot_repair")), values=months)
+        self._write(keys, F.lit(None), through, "repair")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 import pytest
 
 from builders import d, money, table, ts, write_tables
@@ -102,3 +105,22 @@ def test_both_histories_have_the_same_totals(spark, small):
     assert len(rows) > 20 and all(r["sum(arr_as_reported)"] == r["sum(arr_restated)"] for r in rows)
     by_owner = UJ.arr_by_owner(spark, small).groupBy("fiscal_quarter").agg({"arr_amount": "sum"}).collect()
     assert {r.fiscal_quarter: r["sum(arr_amount)"] for r in by_owner} == {r.fiscal_quarter: r["sum(arr_restated)"] for r in rows}
+
+
+def test_business_in_force_against_a_count_per_day(spark):
+    rng = random.Random(8)
+    first, lines = d("2024-01-01"), []
+    for _ in range(150):
+        start = rng.choice([None, *[first + dt.timedelta(days=rng.randrange(200)) for _ in range(9)]])
+        end = start and start + dt.timedelta(days=rng.choice([-2, 0, 1, 5, 30]))
+        lines.append((rng.choice(["a", "b", "c", None]), start, rng.choice([end, end, end, None]), rng.choice([None, money("-10.000000000000001"), money(3)])))
+    lines += [("late", d("2025-01-10"), d("2025-01-11"), money(-1))]
+    whole = [x for x in lines if x[1] and x[2] and x[2] >= x[1]]
+    wanted, day = set(), min(x[1] for x in whole)
+    while day <= max(x[2] for x in whole):
+        live = [x for x in whole if x[1] <= day <= x[2]]
+        wanted.add((day, -sum((x[3] or money(0) for x in live), money(0)), len(live), len({x[0] for x in live} - {None})))
+        day += dt.timedelta(days=1)
+    got = U.arr_in_force_daily(spark.createDataFrame(lines, "opp_account_id string, legacy_term_start_date date, "
+                                                     "legacy_term_end_date date, arb_amount decimal(30,15)"))
+    assert {tuple(r) for r in got.collect()} == wanted and got.count() == len(wanted)

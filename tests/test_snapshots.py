@@ -116,6 +116,22 @@ def test_monthly_catch_up_matches_one_refresh(spark, base, scratch):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_late_versions_are_repaired_and_nothing_else(spark, base, scratch):
+    late = {**version("k1", "2021-11-20 12:00:00", "2021-08-05 12:00:00", "late"), "last_modified_date": ts("2021-09-01 00:00:00")}
+    arrived = write_tables(spark, f"{scratch}/arrived", {"opportunity_hub": HUB, "opportunity_sat": [*SAT, late]})
+    path, rng = f"{scratch}/snapshot", RANGE
+    SJ.rebuild(spark, base, path, SnapshotRange(d("2021-08-01"), d("2021-10-31")))
+    before = rows_by_key(SJ.refresh(spark, base, path, d("2022-01-01")))
+    months = set(spark.read.parquet(f"{path}/fiscal_month_end_date=2021-08-31").inputFiles())
+
+    repaired = rows_by_key(SJ.repair_late_versions(spark, arrived, path, rng))
+    full = rows_by_key(S.snapshot_full(table(spark, "opportunity_sat", [*SAT, late]), table(spark, "opportunity_hub", HUB), rng))
+    assert repaired == {k: (full if k[0] == "k1" else before)[k] for k in set(before) | set(full)}
+    assert repaired[("k1", d("2021-12-31"))]["stage_name"] == "late" and repaired[("k3", d("2021-09-30"))]["dv_hard_deleted_date"] == d("2021-11-15")
+    assert set(spark.read.parquet(f"{path}/fiscal_month_end_date=2021-08-31").inputFiles()) == months
+    assert rows_by_key(SJ.repair_late_versions(spark, arrived, path, rng)) == repaired
+
+
 def test_empty_snapshot_has_no_mark(spark):
     empty = spark.createDataFrame([], "fiscal_month_end_date date")
     with pytest.raises(S.EmptySnapshotError):

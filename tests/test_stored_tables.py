@@ -62,3 +62,26 @@ def test_a_deletion_in_the_mark_month_is_stamped_on_all_months(spark, scratch, f
     history = [r for r in rows if r["fiscal_month_end_date"] <= d("2024-10-31")]
     assert len(history) == 2
     assert {r["dv_hard_deleted_date"] for r in history} == {d("2024-10-15")}
+
+
+def test_a_stored_fact_gains_the_currency(spark, scratch):
+    sales = {1: "2024-08-05", 2: "2024-11-05", 3: "2025-02-05"}
+    base = write_tables(spark, f"{scratch}/tables", {
+        "billing_headers": [{"transaction_key": k, "tranid": f"T{k}", "trandate": d(day)} for k, day in sales.items()],
+        "billing_lines": [{"transaction_key": k, "transaction_id": k, "transaction_line_id": 1, "amount_foreign": money(-k)} for k in sales],
+        "transaction_currencies": [{"transaction_key": 1, "currency_code": "USD"}, {"transaction_key": 2, "currency_code": " eur"}]})
+    fact = f"{scratch}/fact"
+    RJ.reload_billing_history(spark, base, fact, "2025-Q1", "2025-Q2")
+    old = spark.read.parquet(f"{fact}/fiscal_quarter_end_date=2024-10-31").inputFiles()
+    for _ in range(2):
+        RJ.load_quarter(spark, base, fact, d("2025-01-31"), currency=True)
+        got = RJ.load_quarter(spark, base, fact, d("2025-04-30"), currency=True)
+        assert got.columns == [*RJ.R.FACT_COLUMNS, "currency_code"]
+        assert sorted((r.tranid, r.amount_foreign, r.currency_code) for r in got.select("tranid", "amount_foreign", "currency_code").collect()) == [
+            ("T1", money(-1), None), ("T2", money(-2), " eur"), ("T3", money(-3), None)]
+    assert spark.read.parquet(f"{fact}/fiscal_quarter_end_date=2024-10-31").inputFiles() == old
+
+    stored = RJ.fact_table(spark, fact, currency=True)
+    stored.append(got.filter("tranid = 'T2'").withColumn("tranid", RJ.F.lit("T4")))
+    assert {(r.tranid, r.currency_code) for r in stored.read().collect()} == {("T1", None), ("T2", " eur"), ("T3", None), ("T4", " eur")}
+    assert RJ.fact_table(spark, fact).read().columns == RJ.R.FACT_COLUMNS
