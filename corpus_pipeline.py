@@ -27,17 +27,21 @@ def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold, by a classifier learnt from table ``labels``."""
+    """Documents below the toxicity threshold, by a classifier learnt from table ``labels``.
+
+    Each row is judged by its own text, so repeated rows share their fate. NULL and
+    empty texts are scored like texts without any known feature. An empty table stays empty.
+    """
     model = train_toxicity(labelled_documents(docs, table(spark, sf_dir, "labels")))
-    # Scored under other names, so that no column of the documents can clash with the score.
-    renamed = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
-    text = renamed.columns[docs.columns.index("text")]
-    scored = score_toxicity(renamed, model, keep=renamed.columns, text_col=text)
-    return scored.filter(F.col("score") < THRESHOLD).drop("score").toDF(*docs.columns)
+    scored = score_toxicity(numbered(docs.select("text")), model, keep=[ROW])
+    return _without(docs, scored.select(ROW, (F.col("score") < THRESHOLD).alias("kept")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts, that with the largest id; of repeated ids, the first row.
+
+    NULL and empty texts are equal to each other, so one of them stays. An empty table stays empty.
+    """
     return _without(docs, exact_groups(docs))
 
 
@@ -47,8 +51,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The places of all documents' tokens in sequences of fixed length."""
-    return pack_documents(docs)
+    """The places of all documents' tokens in sequences of fixed length.
+
+    A NULL or empty text is its end token alone, repeated rows are packed each, and
+    an empty table has no places. Texts are encoded in small portions: the workers
+    share their executor's memory with what the earlier stages left in it.
+    """
+    return pack_documents(docs, text_bytes=3 << 20)
 
 
 STAGES = [("toxicity", drop_toxic), ("exact_dedup", drop_exact_copies), ("near_dedup", drop_near_copies), ("packing", pack)]

@@ -114,14 +114,14 @@ def plan_places(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[
     return places
 
 
-def _cut(tokenizer, capacity: int):
+def _cut(tokenizer, capacity: int, text_bytes: int):
     """Batches of (id, text) to pieces, each numbered within its task and length."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer.value)
         seen = np.zeros(capacity + 1, np.int64)
         task = TaskContext.get().partitionId()
-        for batch in slices(batches, "text", TEXT_BYTES):
+        for batch in slices(batches, "text", text_bytes):
             ids, starts = encoder.encode(batch.column("text"))
             doc, piece, begin, length, crc = [], [], [], [], []
             for i, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
@@ -145,20 +145,21 @@ def _cut(tokenizer, capacity: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", text_bytes: int = TEXT_BYTES) -> DataFrame:
     """Pack the token ids of all documents, each ended by ``END_ID``, into sequences.
 
     Returns one row per piece: ``id_col``, piece, start, length, ids_crc32,
     sequence_id and offset. Only documents longer than ``capacity`` are cut. A
     NULL or empty text is its end token alone. Repeated rows are packed each,
     NULL ids are kept, an empty table gives an empty result, and other columns
-    of ``docs`` are not read.
+    of ``docs`` are not read. A task encodes ``text_bytes`` of text at once; fewer
+    take less memory and more time.
     """
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(tokenizer_json(tokenizer_path))
     schema = "id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
     pieces = staged(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-                    .mapInArrow(_cut(tokenizer, capacity), schema), "pieces")
+                    .mapInArrow(_cut(tokenizer, capacity, text_bytes), schema), "pieces")
 
     by_task = pieces.groupBy("task", "length").count()
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
