@@ -14,6 +14,7 @@ ROW = "row_number_in_table"
 FILE = "file_of_row"
 # A file holds fewer than two to this power rows.
 FILE_SHIFT = 40
+BATCH_SETTING, BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,8 +22,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def staged(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a new folder under the shared folder and read back."""
-    return stage(df, run_dir(df.sparkSession, job))
+    """``df`` written to a new folder under the shared folder and read back.
+
+    Meanwhile, tasks and their Python workers exchange at most ``BATCH`` at once:
+    both hold each batch in memory, and Spark's own limit is made for short rows.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(BATCH_SETTING)
+    conf.set(BATCH_SETTING, BATCH)
+    try:
+        return stage(df, run_dir(df.sparkSession, job))
+    finally:
+        conf.set(BATCH_SETTING, before)
 
 
 def _is_parquet_scan(df: DataFrame) -> bool:
