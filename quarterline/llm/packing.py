@@ -159,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     tokenizer = spark.sparkContext.broadcast(tokenizer_json(tokenizer_path))
     schema = "id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
     pieces = staged(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-                    .mapInArrow(_cut(tokenizer, capacity, text_bytes), schema), "pieces")
+                    .mapInArrow(_cut(tokenizer, capacity, text_bytes), schema), "pieces", batch=2 * text_bytes)
 
     by_task = pieces.groupBy("task", "length").count()
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

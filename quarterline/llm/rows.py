@@ -14,22 +14,22 @@ ROW = "row_number_in_table"
 FILE = "file_of_row"
 # A file holds fewer than two to this power rows.
 FILE_SHIFT = 40
-BATCH_SETTING, BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+BATCH_SETTING, BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, batch: int = BATCH) -> DataFrame:
     """``df`` written to a new folder under the shared folder and read back.
 
-    Meanwhile, tasks and their Python workers exchange at most ``BATCH`` at once:
+    Meanwhile, tasks and their Python workers exchange at most ``batch`` bytes at once:
     both hold each batch in memory, and Spark's own limit is made for short rows.
     """
     conf = df.sparkSession.conf
     before = conf.get(BATCH_SETTING)
-    conf.set(BATCH_SETTING, BATCH)
+    conf.set(BATCH_SETTING, str(batch))
     try:
         return stage(df, run_dir(df.sparkSession, job))
     finally:
