@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterline.functions.decimals import scaled_money
 from quarterline.functions.fiscal import FiscalCalendar
-from quarterline.operators.snapshots import ACCOUNT, MONTH
+from quarterline.operators.snapshots import ACCOUNT, MONTH, OPPORTUNITY
 
 SUM = "decimal(38,15)"
 
@@ -81,26 +81,34 @@ def renewals_due(billable: DataFrame, cal: FiscalCalendar | None = None) -> Data
                     "fiscal_quarter_start_date", "due_lines", "due_amount", "started_lines", "started_amount"))
 
 
-def monthly_recognition(billable: DataFrame, arr: DataFrame, cal: FiscalCalendar | None = None) -> DataFrame:
-    """Each line's amount in equal shares over the months of its term, per account and month, beside the account's ARR.
+def recognition_shares(billable: DataFrame, group: Column) -> DataFrame:
+    """Each line's amount in equal shares over the months of its term: (group, trandate, amount, month_end, nth, share).
 
     Shares are rounded to fifteen decimals and the last takes the remainder, so
     they add up to the amount. A line without a term of a month or more counts
-    in the month of its transaction.
+    in the month of its transaction. ``nth`` counts a line's shares from 0. NULL
+    amounts are left out.
     """
-    cal = cal or FiscalCalendar()
     term = F.col("rounded_legacy_terms_months").cast("int")
     months = F.when((term >= 1) & F.col("legacy_term_start_date").isNotNull(), term).otherwise(1)
     first = F.when(term >= 1, F.col("legacy_term_start_date"))
     lines = (billable.filter(F.col("new_amount").isNotNull())
-             .select(F.col("opp_account_id").alias("account_id"), F.col("new_amount").cast("decimal(30,15)").alias("amount"),
+             .select(group.alias("group"), "trandate", F.col("new_amount").cast("decimal(30,15)").alias("amount"),
                      months.alias("months"), F.trunc(F.coalesce(first, F.col("trandate")), "month").alias("first"))
-             .withColumn("share", scaled_money(F.col("amount"), over=F.col("months")))
+             .withColumn("even", scaled_money(F.col("amount"), over=F.col("months")))
              .withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("months") - 1))))
-    before_last = (F.col("share") * (F.col("months") - 1).cast("decimal(6,0)")).cast("decimal(37,15)")
-    share = F.when(F.col("nth") < F.col("months") - 1, F.col("share")).otherwise(F.col("amount") - before_last)
-    recognized = (lines.groupBy("account_id", F.last_day(F.add_months("first", F.col("nth"))).alias("fiscal_month_end_date"))
-                  .agg((-F.sum(share.cast("decimal(30,15)"))).cast(SUM).alias("recognized_amount")))
+    before_last = (F.col("even") * (F.col("months") - 1).cast("decimal(6,0)")).cast("decimal(37,15)")
+    share = F.when(F.col("nth") < F.col("months") - 1, F.col("even")).otherwise(F.col("amount") - before_last)
+    return lines.select("group", "trandate", "amount", F.last_day(F.add_months("first", F.col("nth"))).alias("month_end"), "nth",
+                        share.cast("decimal(30,15)").alias("share"))
+
+
+def monthly_recognition(billable: DataFrame, arr: DataFrame, cal: FiscalCalendar | None = None) -> DataFrame:
+    """The ``recognition_shares`` of each account and month, beside the account's ARR."""
+    cal = cal or FiscalCalendar()
+    recognized = (recognition_shares(billable, F.col("opp_account_id"))
+                  .groupBy(F.col("group").alias("account_id"), F.col("month_end").alias("fiscal_month_end_date"))
+                  .agg((-F.sum("share")).cast(SUM).alias("recognized_amount")))
 
     quarter_months = F.explode(F.sequence(F.trunc("fiscal_quarter_start_date", "month"), F.trunc("fiscal_quarter_end_date", "month"),
                                           F.expr("INTERVAL 1 MONTH")))
@@ -118,6 +126,69 @@ def monthly_recognition(billable: DataFrame, arr: DataFrame, cal: FiscalCalendar
                     F.coalesce("_recognized", F.lit(0)).cast(SUM).alias("recognized_amount"), "arr_amount"))
 
 
+def deferred_revenue(billable: DataFrame, cal: FiscalCalendar | None = None) -> DataFrame:
+    """What each product family has billed but not yet recognized, rolled forward month by month.
+
+    Lines without a product family form a family of their own. A month's closing
+    balance is its opening balance plus what was billed in it less the
+    ``recognition_shares`` that fall in it; it is negative where service precedes
+    the invoice. Months without either repeat the balance, so a family has every
+    month from its first to its last, where nothing is left to recognize.
+
+    Lines are summed per family and month before any row moves, so the running
+    balance goes over a family's months, never over its lines.
+    """
+    cal = cal or FiscalCalendar()
+    shares, nothing = recognition_shares(billable, F.col("product_family")), F.lit(0).cast("decimal(30,15)")
+    recognized = F.struct("month_end", nothing.alias("billed"), F.col("share").alias("recognized"))
+    billed = F.struct(F.last_day("trandate").alias("month_end"), F.col("amount").alias("billed"), nothing.alias("recognized"))
+    # The whole amount is billed once, beside the line's first share.
+    changes = (shares.select("group", F.inline(F.when(F.col("nth") == 0, F.array(recognized, billed)).otherwise(F.array(recognized))))
+               .groupBy("group", "month_end").agg((-F.sum("billed")).cast(SUM).alias("billed"), (-F.sum("recognized")).cast(SUM).alias("recognized"),
+                                                  F.sum(F.col("recognized") - F.col("billed")).cast(SUM).alias("change")))
+
+    in_order = Window.partitionBy("group").orderBy("month_end")
+    # Sums of the changes keep all fifteen decimals; a difference of two sums would lose some.
+    before = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    balances = changes.select("group", "month_end", "billed", "recognized", F.coalesce(before, F.lit(0)).cast(SUM).alias("before"),
+                              F.sum("change").over(in_order).cast(SUM).alias("balance"),
+                              F.coalesce(F.add_months(F.lead("month_end").over(in_order), -1), "month_end").alias("until"))
+    months = F.sequence(F.trunc("month_end", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
+    own = F.col("fiscal_month_end_date") == F.col("month_end")
+
+    def in_own_month(amount: str) -> Column:
+        return F.when(own, F.col(amount)).otherwise(F.lit(0)).cast(SUM)
+
+    return (balances.withColumn("month", F.explode(months)).withColumn("fiscal_month_end_date", F.last_day("month"))
+            .select(F.col("group").alias("product_family"), cal.fiscal_month_label(F.col("fiscal_month_end_date")).alias("fiscal_month"),
+                    "fiscal_month_end_date",
+                    F.when(own, F.col("before")).otherwise(F.col("balance")).alias("opening_balance"),
+                    in_own_month("billed").alias("billed_amount"), in_own_month("recognized").alias("recognized_amount"),
+                    F.col("balance").alias("closing_balance")))
+
+
+def won_deals_to_billings(states: DataFrame, billable: DataFrame, won_stage: str = "6-Closed Won") -> DataFrame:
+    """Won opportunities beside the recurring lines billed for them, one row per opportunity that is won or billed.
+
+    A won deal with ``billed_lines`` 0 was never billed; a row that isn't ``won``
+    was billed without a won deal. ``states`` is ``state_as_of`` the day of
+    the comparison; deleted opportunities count as absent, and of several
+    vault keys with one opportunity id the smallest counts. Lines and states
+    without an opportunity id can't be matched and are left out.
+    """
+    state = F.min(F.struct(OPPORTUNITY.key, "account_id", "stage_name", "forecast_sales_acv"))
+    deals = (states.filter(~F.col("deleted") & F.col("opportunity_id").isNotNull()).groupBy("opportunity_id").agg(state.alias("state"))
+             .select("opportunity_id", "state.account_id", F.coalesce(F.col("state.stage_name") == won_stage, F.lit(False)).alias("won"),
+                     "state.forecast_sales_acv"))
+    billed = (billable.filter("opportunity_id IS NOT NULL").groupBy("opportunity_id")
+              .agg(F.count(F.lit(1)).alias("lines"), (-F.sum("arb_amount")).cast(SUM).alias("arb"), F.min("trandate").alias("first_billed")))
+    won = F.coalesce("won", F.lit(False))
+    return (deals.join(billed, "opportunity_id", "full").filter(won | F.col("lines").isNotNull())
+            .select("opportunity_id", "account_id", won.alias("won"), F.when(won, F.col("forecast_sales_acv")).alias("won_acv"),
+                    F.coalesce("lines", F.lit(0)).cast("long").alias("billed_lines"), F.coalesce("arb", F.lit(0)).cast(SUM).alias("billed_arb"),
+                    "first_billed"))
+
+
 def _account_rows(arr: DataFrame) -> DataFrame:
     """ARR once per account and quarter, without the NULL account."""
     return arr.filter(F.col("account_id").isNotNull()).select("account_id", "fiscal_quarter", "arr_amount").distinct()

@@ -44,6 +44,16 @@ def monthly_recognition(spark: SparkSession, base: str, as_of: dt.date = DEFAULT
     return U.monthly_recognition(billable, revenue_jobs.account_arr(spark, base, as_of))
 
 
+def deferred_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Opening balance, billed, recognized and closing balance per product family and month, past and future."""
+    return U.deferred_revenue(revenue_jobs.all_billable(Tables(spark, base)))
+
+
+def won_deals_to_billings(spark: SparkSession, base: str, at: str = "2026-12-31 23:59:59.999999") -> DataFrame:
+    """Opportunities won by ``at`` against what was billed for them, to find deals never billed and billings without a won deal."""
+    return U.won_deals_to_billings(snapshot_jobs.opportunity_state_as_of(spark, base, at), revenue_jobs.all_billable(Tables(spark, base)))
+
+
 def arr_by_parent_customer(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """ARR per fiscal quarter of the customers at the top of each ownership tree, with everything below them."""
     tops = topmost(Tables(spark, base)[ACCOUNT_HUB], "id", "parent_account_id")

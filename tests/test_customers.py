@@ -67,6 +67,39 @@ def test_monthly_shares_add_up_and_stand_beside_arr(spark):
         (None, "FY25-02", d("2024-09-30"), money(-4), money(0))}
 
 
+def test_deferred_revenue_rolls_forward_without_gaps_to_zero(spark):
+    lines = spark.createDataFrame([
+        ("x", money(-100), 3, d("2024-10-15"), d("2024-08-20")), ("x", money(7), 0, None, d("2025-02-10")),
+        ("early", money(-20), 2, d("2024-08-01"), d("2024-09-30")), (None, money(-5), None, None, d("2024-08-31")),
+        ("x", None, 9, d("2020-01-01"), d("2020-01-01"))],
+        "product_family string, new_amount decimal(30,15), rounded_legacy_terms_months int, legacy_term_start_date date, trandate date")
+    third, none = Decimal("33.333333333333333"), money(0)
+    assert values(U.deferred_revenue(lines)) == {
+        ("x", "FY25-01", d("2024-08-31"), none, money(100), none, money(100)), ("x", "FY25-02", d("2024-09-30"), money(100), none, none, money(100)),
+        ("x", "FY25-03", d("2024-10-31"), money(100), none, third, 100 - third), ("x", "FY25-04", d("2024-11-30"), 100 - third, none, third, 100 - 2 * third),
+        ("x", "FY25-05", d("2024-12-31"), 100 - 2 * third, none, 100 - 2 * third, none), ("x", "FY25-06", d("2025-01-31"), none, none, none, none),
+        ("x", "FY25-07", d("2025-02-28"), none, money(-7), money(-7), none),
+        ("early", "FY25-01", d("2024-08-31"), none, none, money(10), money(-10)), ("early", "FY25-02", d("2024-09-30"), money(-10), money(20), money(10), none),
+        (None, "FY25-01", d("2024-08-31"), none, money(5), money(5), none)}
+
+
+def test_won_deals_and_billings_that_miss_each_other_are_listed(spark):
+    won = "6-Closed Won"
+    states = spark.createDataFrame([
+        ("k1", "billed", "a", won, money(9), False), ("k2", "never billed", "b", won, None, False), ("k3", "open", "c", "4-Proposal", money(3), False),
+        ("k4", "open and billed", "c", None, money(3), False), ("k5", "deleted", "d", won, money(1), True), ("k6", None, "e", won, money(1), False),
+        ("k8", "twice", "later", won, money(1), False), ("k7", "twice", "first", "4-Proposal", money(2), False), ("k9", "Billed", "f", won, money(4), False)],
+        "opportunity_hashkey string, opportunity_id string, account_id string, stage_name string, forecast_sales_acv decimal(18,2), deleted boolean")
+    lines = spark.createDataFrame([
+        ("billed", money(-5), d("2024-09-01")), ("billed", money(-5), d("2024-09-01")), ("billed", None, d("2024-08-01")),
+        ("open and billed", None, d("2024-08-02")), ("deleted", money(2), d("2024-08-03")), ("unknown", money(-1), d("2024-08-04")),
+        (None, money(-1), d("2024-08-04"))], "opportunity_id string, arb_amount decimal(30,15), trandate date")
+    assert values(U.won_deals_to_billings(states, lines)) == {
+        ("billed", "a", True, money(9), 3, money(10), d("2024-08-01")), ("never billed", "b", True, None, 0, money(0), None),
+        ("open and billed", "c", False, None, 1, money(0), d("2024-08-02")), ("deleted", None, False, None, 1, money(-2), d("2024-08-03")),
+        ("unknown", None, False, None, 1, money(1), d("2024-08-04")), ("Billed", "f", True, money(4), 0, money(0), None)}
+
+
 def snapshot(spark, rows: list[dict]):
     schema = spark.createDataFrame([], S.OPPORTUNITY.snapshot_schema).schema
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
