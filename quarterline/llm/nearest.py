@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ LEAF_VECTORS = 64
 LEAF_SAMPLE = 16
 # Every query visits at least so many leaves, over all trees.
 VISITS = 400
+# A length that few vectors share needs no tree: up to so many are one leaf, which all their queries visit.
+ONE_LEAF = 1000
 # At most so many queries, chosen by hash, are compared with all vectors; the visits are raised until these find
 # RECALL of their true neighbours. The recall of all queries differs from theirs by about 0.01.
 TRIALS = 300
@@ -210,6 +213,21 @@ def _nearest(k: int):
     return rank
 
 
+def _grown(filed: DataFrame, asking: DataFrame, k: int, visits: int, leaf_vectors: int, sample: int) -> tuple[DataFrame, DataFrame]:
+    """The vectors ``filed`` under the leaves of a forest grown for them, and the queries ``asking`` under the leaves they visit."""
+    spark = filed.sparkSession
+    total = filed.count()
+    chosen = filed.select("vector").orderBy(F.xxhash64("vector")).limit(sample).toArrow()
+    points = _unit(_vectors(chosen["vector"].combine_chunks()))
+    leaf_size = max(LEAF_SAMPLE, leaf_vectors * len(points) // total)
+    forest = spark.sparkContext.broadcast(grow_forest(points, leaf_size))
+
+    vector_type = filed.schema["vector"].dataType.simpleString()
+    members = filed.mapInArrow(_file(forest, None), f"leaf long, ids array<long>, vector {vector_type}")
+    visits = max(visits, _visits_for(RECALL, forest, filed, asking, k))
+    return members, asking.mapInArrow(_file(forest, visits), f"leaf long, query_id long, vector {vector_type}")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
                        visits: int = VISITS, leaf_vectors: int = LEAF_VECTORS, sample: int = SAMPLE) -> DataFrame:
     """The ``k`` nearest other vectors of each row where ``is_query`` holds, by cosine.
@@ -217,8 +235,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     Returns query_id, rank (from 1), vec_id and score; equal scores are ordered
     by id. Rows are known by their id: a row repeated as a whole counts once, and
     an id is never its own neighbour. Vectors that are NULL, zero, or hold NULL
-    or non-finite components take no part, nor do rows without id, nor vectors
-    whose length isn't the commonest. An empty table gives an empty result.
+    or non-finite components take no part, nor do rows without id. A cosine needs
+    two vectors of one length, so each length is searched on its own. An empty
+    table gives an empty result. Other columns are not read.
 
     Each query visits at least ``visits`` leaves, and more where the table needs
     them for a recall of ``RECALL``.
@@ -230,28 +249,24 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
               .filter(F.col("id").isNotNull() & F.col("vector").isNotNull()).filter(~odd & F.exists("vector", lambda x: x != 0)))
-    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").head(1)
-    result = "query_id long, rank int, vec_id long, score double"
-    if not sizes:
-        return spark.createDataFrame([], result)
-    usable = usable.filter(F.size("vector") == sizes[0]["size"])
+    length = F.size("vector")
+    # One row per length, the commonest first.
+    lengths = usable.groupBy(length.alias("length")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "length").collect()
+    if not lengths:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
     smallest = Window.partitionBy("vector").orderBy("id")
     filed = staged(usable.select("id", "vector").withColumn("nth", F.row_number().over(smallest)).filter(F.col("nth") <= k + 1)
-                   .groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")), "distinct-vectors")
-    total = filed.count()
-    chosen = filed.select("vector").orderBy(F.xxhash64("vector")).limit(sample).toArrow()
-    points = _unit(_vectors(chosen["vector"].combine_chunks()))
-    leaf_size = max(LEAF_SAMPLE, leaf_vectors * len(points) // total)
-    forest = spark.sparkContext.broadcast(grow_forest(points, leaf_size))
-
-    vector_type = filed.schema["vector"].dataType.simpleString()
-    members = filed.select("ids", "vector").mapInArrow(_file(forest, None), f"leaf long, ids array<long>, vector {vector_type}")
-    visits = max(visits, _visits_for(RECALL, forest, filed, usable.filter("asks"), k))
-    queries = (usable.filter("asks").select(F.col("id").alias("query_id"), "vector").distinct()
-               .mapInArrow(_file(forest, visits), f"leaf long, query_id long, vector {vector_type}"))
-    found = (queries.groupBy("leaf").cogroup(members.groupBy("leaf"))
-             .applyInPandas(_nearest(k), "query_id long, vec_id long, score double"))
+                   .groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")), "distinct-vectors").select("ids", "vector")
+    asking = usable.filter("asks").select(F.col("id").alias("query_id"), "vector").distinct()
+
+    grown = [row["length"] for i, row in enumerate(lengths) if i == 0 or row["rows"] > ONE_LEAF]
+    leaves = [_grown(filed.filter(length == n), asking.filter(length == n), k, visits, leaf_vectors, sample) for n in grown]
+    if len(grown) < len(lengths):
+        # Leaves of the forests are numbered from 0.
+        leaves.append(tuple(rows.filter(~length.isin(grown)).select(F.lit(-1).cast("long").alias("leaf"), *rows.columns) for rows in (filed, asking)))
+    members, queries = (reduce(DataFrame.unionByName, rows).groupBy(length.alias("length"), "leaf") for rows in zip(*leaves))
+    found = queries.cogroup(members).applyInPandas(_nearest(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -60,6 +60,21 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.95 * 60 and {r.query_id for r in got} == set(range(0, 600, 50))
 
 
+def test_each_length_of_vector_is_searched_on_its_own(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "ONE_LEAF", 30)
+    rng = np.random.default_rng(8)
+    lengths = [8] * 90 + [3] * 40 + [5] * 20 + [2] * 2 + [7]
+    vectors = {i: rng.normal(size=n) for i, n in enumerate(lengths)}
+    rows = spark.createDataFrame([(i, v.tolist(), 1, "x") for i, v in vectors.items()] * 2, "vec_id long, embedding array<double>, leaf int, length string")
+    got = {(r.query_id, r.rank): r.vec_id for r in nearest.nearest_neighbours(rows, F.col("vec_id") % 2 == 0).collect()}
+    want = {}
+    for q in range(0, len(lengths), 2):
+        others = [i for i, v in vectors.items() if i != q and len(v) == len(vectors[q])]
+        others.sort(key=lambda i: -vectors[i] @ vectors[q] / np.linalg.norm(vectors[i]))
+        want |= {(q, rank): i for rank, i in enumerate(others[:5], 1)}
+    assert got == want
+
+
 def test_visits_are_raised_until_neighbours_are_found(spark):
     vectors = np.random.default_rng(6).normal(size=(8000, 32))
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
