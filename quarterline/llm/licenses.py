@@ -10,6 +10,9 @@ version, as the notices of related licences differ in little else.
 A window can only share a value with a notice if it contains the shingle that has
 this value. So windows are laid, and their MinHash values computed, only where
 one of these few shingles occurs. Everything runs as DataFrame expressions.
+
+Some licences begin alike, and only what follows the notice tells them apart, as in
+"version 3 or later". ``SEQUELS`` lists these.
 """
 
 from __future__ import annotations
@@ -52,9 +55,16 @@ def _declarations() -> list[tuple[str, str]]:
         found += [(name, f"{verb} under {article} {name} License") for verb in ("licensed", "distributed", "available", "published", "provided", "released")
                   for article in ("the", "an")]
         found.append((name, f"under the terms of the {name} License"))
+    for spdx, name in (("MIT", "MIT"), ("Apache-2.0", "Apache 2.0")):
+        found += [(spdx, f"{subject} is {name} licensed") for subject in ("this project", "this software", "this library", "this package", "the code")]
     return found
 
 
+# Identifiers that follow the tag "SPDX-License-Identifier:"; the GNU ones also stand there without "only".
+TAGGED = ("MIT", "ISC", "Apache-2.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "Unlicense",
+          *(f"CC-{short}-{v}" for short, _ in CREATIVE_COMMONS for v in ("3.0", "4.0")))
+TAGGED_GNU = tuple(f"{short}-{v if '.' in v else v + '.0'}" for short, _, versions in GNU for v in versions)
+
 # SPDX identifier and the words by which authors declare the licence, or with which its full text begins.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -64,7 +74,7 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
             "provided that the above copyright notice and this permission notice appear in all copies"),
@@ -77,7 +87,17 @@ NOTICES = (
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
     ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
     *_declarations(),
+    *((name, f"SPDX-License-Identifier: {name}") for name in TAGGED),
+    *((f"{name}-only", f"SPDX-License-Identifier: {name}") for name in TAGGED_GNU),
+)
+# The end of a licence's identifier, the words that may follow its notice, and the end that the identifier then has.
+SEQUELS = (
+    ("-only", r"^(0 )?(of the license )?(or (at your option )?(any )?|(at your option )?any )(later|newer)\b", "-or-later"),
+    # The third clause, which only the longer of the two licences has.
+    ("BSD-2-Clause", r"\b(neither the names?|the names?( of the author)? may not be used to endorse)\b", "BSD-3-Clause"),
 )
+# Far enough for the third clause to begin.
+SEQUEL_WORDS = 120
 # Words that tell related licences and their versions apart.
 NAMING = r"^(v?\d+|gnu|cc|mit|isc|attribution)$"
 
@@ -95,7 +115,16 @@ def _shingles(words: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    """Runs of letters and digits, and the colon of an SPDX tag: with it, the shortest tag has five words."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+|:(?<=spdx-license-identifier:)"), F.lit(0))
+
+
+def _continued(license_id: Column, after: Column) -> Column:
+    """The licence that a notice of ``license_id`` declares if the words ``after`` follow it."""
+    decided = license_id
+    for end, following, other in SEQUELS:
+        decided = F.when(license_id.endswith(end) & after.rlike(following), F.regexp_replace(license_id, f"{end}$", other)).otherwise(decided)
+    return decided
 
 
 def _naming(words: Column) -> Column:
@@ -153,12 +182,17 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     windows = hits.withColumn("first_word", F.explode(F.when(first <= F.col("at"), F.sequence(first, F.col("at"), F.col("step")))))
     windows = windows.select(ROW, "id", "license", "notice", "first_word", "template", "naming", "hashes",
                              F.slice("shingles", F.col("first_word"), F.col("length")).alias("window"),
-                             F.array_join(F.slice("words", F.col("first_word"), F.col("length") + WORDS - 1), " ").alias("matched"))
+                             F.array_join(F.slice("words", F.col("first_word"), F.col("length") + WORDS - 1), " ").alias("matched"),
+                             F.slice("words", F.col("first_word"), F.col("length") + WORDS - 1 + SEQUEL_WORDS).alias("onward"))
     retrieved = windows.filter(F.exists(F.zip_with(_min_hashes(F.col("window")), "hashes", lambda a, b: a == b), lambda same: same))
     contained = F.size(F.array_intersect("template", "window")) / F.size("template")
+    # The notice ends with its last shingle. If that one differs in the text, nothing is known to follow.
+    last = F.array_position("window", F.element_at("template", -1)).cast("int")
+    after = F.when(last > 0, F.array_join(F.slice("onward", last + WORDS, SEQUEL_WORDS), " ")).otherwise("")
     best = F.max(F.struct("containment", (-F.col("first_word")).alias("place"), "matched"))
     return (retrieved.withColumn("containment", contained).filter(F.col("containment") >= CONTAINED)
             .filter(F.size(F.array_except("naming", "window")) == 0)
+            .withColumn("license", _continued(F.col("license"), after))
             .groupBy(ROW, "id", "license").agg(best.alias("best"), F.count_distinct("notice", "first_word").alias("windows"))
             .select(F.col("id").alias(id_col), "license", "best.containment", (-F.col("best.place")).alias("first_word"),
                     "best.matched", "windows", ROW))

@@ -160,6 +160,10 @@ def test_licence_notices_are_found_anywhere_in_a_text(spark):
 def test_usual_wordings_name_the_right_licence_and_version(spark):
     gnu = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
            "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+           "are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+           "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+           "documentation and/or other materials provided with the distribution.")
     want = {"This project is licensed under the MIT License - see LICENSE": "MIT", "All photos are licensed under CC BY 4.0.": "CC-BY-4.0",
             "Text: licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", gnu.format("program", "General Public", "3"): "GPL-3.0-or-later",
             gnu.format("program", "General Public", "2"): "GPL-2.0-or-later", gnu.format("library", "Lesser General Public", "2.1"): "LGPL-2.1-or-later",
@@ -167,7 +171,15 @@ def test_usual_wordings_name_the_right_licence_and_version(spark):
             "This work is licensed under the GNU General Public License, version 2": "GPL-2.0-only",
             "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007": "GPL-3.0-only",
             "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
-            "the above copyright notice and this permission notice appear in all copies.": "ISC"}
+            "the above copyright notice and this permission notice appear in all copies.": "ISC",
+            "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0",
+            "/* SPDX-License-Identifier: GPL-3.0-or-later */ int x;": "GPL-3.0-or-later", "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0-only",
+            "SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1-only", "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
+            "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause", "This project is MIT licensed.": "MIT",
+            "Released under the GNU General Public License version 3 or later.": "GPL-3.0-or-later",
+            "Licensed under the GNU GPL v2, or (at your option) any later version": "GPL-2.0-or-later",
+            "Licensed under the GNU GPL v3.0. Later we may change that.": "GPL-3.0-only", bsd: "BSD-2-Clause",
+            f"{bsd} 3. Neither the name of the copyright holder nor the names of its contributors may be used": "BSD-3-Clause"}
     got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(want.values()))
 
