@@ -167,9 +167,11 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     # At most BANDS shingles for each notice.
     wanted = [row["shingle"] for row in least.select("shingle").distinct().collect()]
 
-    # Spark moves no filter below the step that numbers the rows, so each text is split once, whatever is asked of its words.
-    source = numbered(docs.select(F.col(id_col).alias("id"), _words(F.coalesce(F.col(text_col), F.lit(""))).alias("words")))
-    shingled = source.select(ROW, "id", "words", _shingles(F.col("words")).alias("shingles"))
+    # As plain columns, words and shingles would be worked out anew for every use, even for each shingle of a text. Spark
+    # keeps the output of explode, so each text is split once, whatever is asked of its words.
+    source = numbered(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+    split = source.select(ROW, "id", F.explode(F.array(_words(F.col("text")))).alias("words"))
+    shingled = split.select(ROW, "id", "words", F.explode(F.array(_shingles(F.col("words")))).alias("shingles"))
     shingled = shingled.filter(F.exists("shingles", lambda h: h.isin(wanted)))
     places = F.filter(F.sequence(F.lit(1), F.size("shingles")), lambda i: F.element_at("shingles", i).isin(wanted))
     hits = (shingled.withColumn("at", F.explode(places)).withColumn("shingle", F.element_at("shingles", F.col("at")))
