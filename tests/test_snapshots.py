@@ -132,6 +132,17 @@ def test_late_versions_are_repaired_and_nothing_else(spark, base, scratch):
     assert rows_by_key(SJ.repair_late_versions(spark, arrived, path, rng)) == repaired
 
 
+def test_rows_to_be_stored_are_shuffled_as_runs_of_months(spark):
+    one = [version("long", "2012-01-10 12:00:00", "2012-01-05 12:00:00", "s1"), version("long", "2013-03-10 12:00:00", "2012-01-05 12:00:00", None)]
+    sat, hub, rng = table(spark, "opportunity_sat", one), table(spark, "opportunity_hub", []), SnapshotRange(d("2012-01-01"), d("2021-12-31"))
+    plain, gathered = (S.snapshot_full(sat, hub, rng, gathered=g) for g in (False, True))
+    rows = gathered.collect()
+    assert len(rows) == 120 and sorted(map(str, rows)) == sorted(map(str, plain.collect()))
+    # Plans are printed from the result down: months are made after the last shuffle.
+    plan = gathered._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("RebalancePartitions")
+
+
 def test_empty_snapshot_has_no_mark(spark):
     empty = spark.createDataFrame([], "fiscal_month_end_date date")
     with pytest.raises(S.EmptySnapshotError):
