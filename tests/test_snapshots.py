@@ -143,6 +143,26 @@ def test_rows_to_be_stored_are_shuffled_as_runs_of_months(spark):
     assert 0 < plan.index("Generate") < plan.index("RebalancePartitions")
 
 
+def test_prints_tell_moved_and_cleared_values_apart(spark):
+    def prints(*rows):
+        frame = spark.createDataFrame(rows, "k string, a string, b string")
+        return {r["k"]: r["print"] for r in S.row_prints(frame, [S.F.col("k")]).collect()}
+
+    assert prints(("1", "x", None), ("1", "y", "z")) == prints(("1", "y", "z"), ("1", "x", None))
+    assert prints(("1", "x", None)) != prints(("1", None, "x"))
+    assert prints(("1", "x", None), ("1", "x", None)) != prints()
+
+
+def test_audit_finds_every_difference(spark, base, scratch):
+    path = f"{scratch}/snapshot"
+    SJ.rebuild(spark, base, path, SnapshotRange(d("2021-08-01"), d("2021-10-31")))
+    stored = SJ.refresh(spark, base, path, d("2022-01-01"))
+    full = S.snapshot_full(table(spark, "opportunity_sat", SAT), table(spark, "opportunity_hub", HUB), RANGE)
+    found = sorted(map(tuple, SJ.snapshot_drift_audit(spark, base, path, RANGE).collect()))
+    assert found == [("k1", d("2021-11-30"), "changed", "lead_source"), ("k1", d("2021-12-31"), "changed", "lead_source")]
+    assert found == sorted(map(tuple, S.snapshot_drift(stored, full).collect()))
+
+
 def test_empty_snapshot_has_no_mark(spark):
     empty = spark.createDataFrame([], "fiscal_month_end_date date")
     with pytest.raises(S.EmptySnapshotError):
