@@ -10,6 +10,7 @@ from builders import d, money, table, ts, write_tables
 from quarterline.operators import snapshots as S
 from quarterline.plans import revenue_jobs as RJ
 from quarterline.plans import snapshot_jobs as SJ
+from quarterline.sources import sinks
 
 OPEN = ts("9999-12-31 00:00:00")
 
@@ -85,3 +86,14 @@ def test_a_stored_fact_gains_the_currency(spark, scratch):
     stored.append(got.filter("tranid = 'T2'").withColumn("tranid", RJ.F.lit("T4")))
     assert {(r.tranid, r.currency_code) for r in stored.read().collect()} == {("T1", None), ("T2", " eur"), ("T3", None), ("T4", " eur")}
     assert RJ.fact_table(spark, fact).read().columns == RJ.R.FACT_COLUMNS
+
+
+def test_one_long_file_of_one_period_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "PART_BYTES", 1 << 16)
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("sha2(cast(id AS string), 256) AS name", "DATE'2024-10-31' AS day")
+    with sinks.setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "128k"):
+        table = sinks.StoredTable(spark, f"{scratch}/table", "day")
+        table.replace_partitions(rows, staging=f"{scratch}/staged")
+    assert len(spark.read.parquet(f"{scratch}/staged").inputFiles()) == 1
+    assert len(table.read().inputFiles()) > 4
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, rows.collect()))
