@@ -1,19 +1,24 @@
-"""Hashed maximum-entropy language model over word classes.
+"""Hashed maximum-entropy language model with a class-factored softmax.
 
-P(word | history) = P(class | history) * P(word | class). The class comes from a
-softmax over hashed features of the history: the word before, the two words
+P(word | history) = P(class | history) * P(word | class, history). The class comes
+from a softmax over hashed features of the history: the word before, the two words
 before, and the word before that one (a skip). The word within its class comes
-from smoothed counts of the whole training corpus. Both factors sum to one, so
-scores are true log probabilities, with one share per class for unseen words.
-
-Every task fits the softmax on its part of the training texts from the shared
-weights, and the results are averaged, each feature weighted by how often a task
-has seen it. Counts are looked up in the tasks for frequent words and joined for
-all others, so no table of the whole vocabulary is held in one place.
+from n-gram features: pairs of the word with the word before, and with the two
+words before. Both factors sum to one, so scores are true log probabilities, with
+one share per slot for unseen words.
+
+* Every task fits the class softmax on its part of the training texts from the
+  shared weights, and the results are averaged, each feature weighted by how often
+  a task has seen it.
+* The n-gram features grow with the corpus, so they are never in one place: tokens
+  are dealt by class and word before, and each part of them has all that its
+  histories need. Words are told apart by hashed slots of their class.
+* Counts are looked up in the tasks for frequent words and joined for all others.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +40,12 @@ RATE = 0.4
 # Rows of the weight table that are averaged together.
 BLOCK = 256
 END = 0  # class of the token that ends every text
+# Words of all classes share at most two to this power slots.
+SLOT_BITS = 18
+# Tokens whose n-gram features are weighed together in one task.
+PART_TOKENS = 1_000_000
+# Taken from the count of each n-gram feature and given to the words that have not followed its history.
+DISCOUNT = 0.75
 
 
 def word_classes(distinct: pa.Array) -> np.ndarray:
@@ -43,6 +54,11 @@ def word_classes(distinct: pa.Array) -> np.ndarray:
     return (word_hashes(pc.utf8_slice_codeunits(bare, -2)) % np.uint64(CLASSES - 1)).astype(np.int64) + 1
 
 
+def word_slots(hashes: np.ndarray, classes: np.ndarray, per_class: int) -> np.ndarray:
+    """Slot of each word: one of ``per_class`` that its class has."""
+    return classes * per_class + ((hashes >> np.uint64(20)) % np.uint64(per_class)).astype(np.int64)
+
+
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(class of each token, [3, tokens] feature numbers, first token of each text); every text ends with an end token."""
     texts = len(words.starts) - 1
@@ -156,13 +172,138 @@ def train_classes(texts: DataFrame, prior: np.ndarray, rounds: int = 1) -> np.nd
     return weights
 
 
-def _class_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokens, words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-    for batch in batches:
-        classes = word_classes(batch.column("word"))
-        tokens += np.bincount(classes, batch.column("count").to_numpy(), CLASSES).astype(np.int64)
-        words += np.bincount(classes, minlength=CLASSES)
-    yield pa.record_batch([pa.array(range(CLASSES), pa.int64()), pa.array(tokens), pa.array(words)], names=["class", "tokens", "words"])
+def _slot_totals(per_class: int):
+    """Batches of (word, count) to (slot, size): the tokens of the slot's words and one more for each word."""
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(CLASSES * per_class, np.int64)
+        for batch in batches:
+            slots = word_slots(word_hashes(batch.column("word")), word_classes(batch.column("word")), per_class)
+            sizes += np.bincount(slots, batch.column("count").to_numpy() + 1, len(sizes)).astype(np.int64)
+        used = np.flatnonzero(sizes)
+        yield pa.record_batch([pa.array(used), pa.array(sizes[used])], names=["slot", "size"])
+
+    return total
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The runs of ``values`` between ``bounds``, each as one binary value."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+NGRAMS = "part int, slice long, rows binary, texts binary, taught binary, ngrams binary"
+
+
+def _deal_ngrams(per_class: int, parts: int):
+    """Batches of (row, training, text) to the n-grams of each slice of texts, dealt to ``parts`` by class and word before.
+
+    An n-gram has 30 bits of the hashed class and word before, which differ within a part, then the word's slot and
+    16 bits of the second word back. One more row tells which rows the slice's texts are. End tokens are the only ones
+    of their class, so they have no n-grams.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            for at in range(0, len(batch), 1 << 16):  # texts are told by two bytes
+                some = batch.slice(at, 1 << 16)
+                words = split_words(some.column("text"), lower=True)
+                of_word, kinds = word_hashes(words.distinct), word_classes(words.distinct)
+                text, hashes, classes = words.text_of_word(), of_word[words.codes], kinds[words.codes]
+                before, second = np.zeros((2, len(hashes)), np.uint64)
+                before[1:], second[2:] = hashes[:-1], hashes[:-2]
+                starts = words.starts[:-1][np.diff(words.starts) > 0]
+                before[starts] = 0
+                second[starts] = 0
+                second[starts[starts + 1 < len(second)] + 1] = 0
+                history = (before + classes.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+                history ^= history >> np.uint64(32)
+                part = ((history & np.uint64(0xFFFFFFFF)) % np.uint64(parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                bounds = np.searchsorted(part[order], np.arange(parts + 1))
+                ngrams = history >> np.uint64(34) << np.uint64(SLOT_BITS) | word_slots(of_word, kinds, per_class)[words.codes].astype(np.uint64)
+                ngrams = ngrams << np.uint64(16) | second >> np.uint64(48)
+                taught = some.column("training").to_numpy(zero_copy_only=False)
+                name, rows = uuid.uuid4().int >> 65, some.column(ROW).to_numpy()
+                yield pa.record_batch([
+                    pa.array(np.arange(parts, dtype=np.int32)), pa.array([name] * parts), pa.nulls(parts, pa.binary()),
+                    _packed(text[order].astype(np.uint16), bounds), _packed(taught[text[order]], bounds), _packed(ngrams[order], bounds)],
+                    names=["part", "slice", "rows", "texts", "taught", "ngrams"])
+                yield pa.record_batch([pa.array([name % parts], pa.int32()), pa.array([name]), pa.array([rows.tobytes()]),
+                                       *[pa.array([b""])] * 3], names=["part", "slice", "rows", "texts", "taught", "ngrams"])
+
+    return deal
+
+
+def follow_probabilities(pairs: np.ndarray, taught: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Probability of each pair's slot after its history, where ``prior`` is what it has without this history.
+
+    The maximum-entropy weights are those with which the model expects each pair
+    as often as training has it, less the discount, plus its prior share of all
+    discounts. As no two pairs of a history overlap, they follow from the counts.
+    """
+    order = np.argsort(pairs)
+    ordered = pairs[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    count = np.add.reduceat(taught[order], first, dtype=np.int64)
+    history = ordered[first] >> np.uint64(SLOT_BITS)
+    begin = np.flatnonzero(np.diff(history, prepend=~history[:1]))
+    widths = np.diff(begin, append=len(first))
+    total = np.repeat(np.add.reduceat(count, begin), widths)
+    kinds = np.repeat(np.add.reduceat(count > 0, begin, dtype=np.int64), widths)
+    known = np.maximum(total, 1)
+    own, left = np.maximum(count - DISCOUNT, 0) / known, np.where(total > 0, DISCOUNT * kinds / known, 1.0)
+    times = np.diff(first, append=len(pairs))
+    out = np.empty(len(pairs))
+    out[order] = np.repeat(own, times) + np.repeat(left, times) * prior[order]
+    return out
+
+
+def _weigh_ngrams(shared):
+    """The n-grams of one part to each slice's sums of log10 of what the history makes of a word's share in its class."""
+    def weigh(group: pa.Table) -> pa.Table:
+        share = shared.value
+        ngrams, taught = _unpacked(group["ngrams"], np.uint64), _unpacked(group["taught"], np.bool_)
+        gains = np.zeros(0)
+        if len(ngrams):
+            pairs = ngrams >> np.uint64(16)
+            slots = pairs & np.uint64((1 << SLOT_BITS) - 1)
+            prior = share[slots.astype(np.int64)]
+            # The second word back moves to the history, before the slot.
+            longer = (pairs - slots) << np.uint64(16) | (ngrams & np.uint64(0xFFFF)) << np.uint64(SLOT_BITS) | slots
+            gains = np.log10(follow_probabilities(longer, taught, follow_probabilities(pairs, taught, prior)) / prior)
+        ends = np.cumsum([0, *(len(t) // 2 for t in group["texts"].to_pylist())])
+        texts = _unpacked(group["texts"], np.uint16)
+        # Texts are in order within a slice, so each is one run.
+        new = np.diff(texts.astype(np.int32), prepend=-1) != 0
+        new[ends[:-1][ends[:-1] < len(texts)]] = True
+        first = np.flatnonzero(new)
+        sums = np.add.reduceat(gains, first) if len(first) else gains
+        bounds = np.searchsorted(first, ends)
+        return pa.table({"slice": group["slice"], "rows": group["rows"], "texts": _packed(texts[first], bounds),
+                         "gains": _packed(sums.astype(np.float32), bounds)})
+
+    return weigh
+
+
+def _add_gains(group: pa.Table) -> pa.Table:
+    """All parts of one slice to (row, gain)."""
+    rows = _unpacked(group["rows"].drop_null(), np.int64)
+    gains = np.bincount(_unpacked(group["texts"], np.uint16), _unpacked(group["gains"], np.float32), len(rows))
+    return pa.table({ROW: rows, "gain": gains})
+
+
+def ngram_gains(source: DataFrame, share: np.ndarray, tokens: int) -> DataFrame:
+    """(row, gain) of every text: by how much n-gram features raise the log10 probability of its words within their classes.
+
+    ``share`` is the share of each slot in its class, and ``tokens`` says how many tokens there are, about.
+    """
+    shared = source.sparkSession.sparkContext.broadcast(share)
+    dealt = source.select(ROW, "training", "text").mapInArrow(_deal_ngrams(len(share) // CLASSES, tokens // PART_TOKENS + 1), NGRAMS)
+    weighed = dealt.groupBy("part").applyInArrow(_weigh_ngrams(shared), "slice long, rows binary, texts binary, gains binary")
+    return staged(weighed.groupBy("slice").applyInArrow(lambda g: _add_gains(g), f"{ROW} long, gain double"), "gains")
 
 
 def _score_part(shared):
@@ -217,10 +358,15 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).head()
     tokens, distinct = tokens + end_count, distinct + (end_count > 0)
 
-    class_size = np.ones(CLASSES)  # tokens of the class, its distinct words and a share for unseen ones
-    for row in words.mapInArrow(_class_totals, "class long, tokens long, words long").groupBy("class").agg(F.sum("tokens"), F.sum("words")).collect():
-        class_size[row[0]] += row[1] + row[2]
-    class_size[END] += end_count + (end_count > 0)
+    # So many slots that their shares for unseen words stay small. Rare words share one; a frequent word has nearly all of its own.
+    per_class = 1 << min(max(tokens // (32 * CLASSES), 1).bit_length() - 1, SLOT_BITS - CLASSES.bit_length() + 1)
+    slot_size = np.ones(CLASSES * per_class)  # tokens of the slot, its distinct words and a share for unseen ones
+    sizes = words.mapInArrow(_slot_totals(per_class), "slot long, size long").groupBy("slot").agg(F.sum("size").alias("size")).toArrow()
+    slot_size[sizes["slot"].to_numpy()] += sizes["size"].to_numpy()
+    slot_size[END * per_class:(END + 1) * per_class] = 0
+    slot_size[END * per_class] = end_count + 1
+    class_size = slot_size.reshape(CLASSES, per_class).sum(axis=1)
+    gains = ngram_gains(source, slot_size / np.repeat(class_size, per_class), tokens)
 
     known = frequent(words, "count", frequent_words).toArrow()
     prior = np.log(class_size / class_size.sum()).astype(np.float32)
@@ -234,11 +380,11 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
               .groupBy(ROW).agg(F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("more"), F.sum("times").alias("more_known")))
     unigram = F.col("unigram") + F.coalesce("more", F.lit(0.0))
     flags = source.select(ROW, (~F.col("training")).alias("held_out"))
-    return parts.drop("others", "times").join(joined, ROW, "left").join(flags, ROW).select(
+    return parts.drop("others", "times").join(joined, ROW, "left").join(gains, ROW, "left").join(flags, ROW).select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (unigram - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
-        (unigram + F.col("context")).alias("score"))
+        (unigram + F.col("context") + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,6 +119,27 @@ def test_unigram_counts_are_exact_and_class_probabilities_sum_to_one(docs, rows)
     assert np.exp(model.log_probabilities(same, np.arange(language_model.CLASSES))).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_words_of_one_class_depend_on_the_words_before(spark):
+    # Colours and animals made up for the test; all animals have the same last letters, so the same class, and are equally frequent.
+    taught = ["red bat", "blue cat", "old red rat", "new red hat", "old blue hat", "new blue rat"] * 3000
+    asked = ["red bat", "red cat", "blue cat", "blue bat", "old red rat", "old red hat", None, ""]
+    docs = spark.createDataFrame([*enumerate(asked), *((100 + i, t) for i, t in enumerate(taught))], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") >= 100).filter("doc_id < 100").collect()}
+    assert got[0] > got[1] + 1 and got[2] > got[3] + 1 and got[4] > got[5] + 0.5 and got[6] == got[7] < 0
+
+
+def test_probabilities_after_a_history_sum_to_one():
+    rng = np.random.default_rng(0)
+    slots, share = 50, rng.dirichlet(np.ones(50))
+    history = np.repeat(np.arange(4), slots).astype(np.uint64) << np.uint64(language_model.SLOT_BITS)
+    every = history | np.tile(np.arange(slots), 4).astype(np.uint64)
+    # Three histories occur in training, the fourth does not.
+    seen = rng.choice(every[:3 * slots], 400)
+    pairs, taught = np.concatenate([every, seen]), np.repeat([False, True], [len(every), len(seen)])
+    got = language_model.follow_probabilities(pairs, taught, share[(pairs & np.uint64(63)).astype(int)])[:len(every)].reshape(4, slots)
+    assert got.sum(axis=1) == pytest.approx(1) and got[3] == pytest.approx(share)
+
+
 def test_toxicity_is_learnt_and_steady_under_swapped_groups(spark):
     rng = random.Random(3)
     made = []
