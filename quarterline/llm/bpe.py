@@ -1,9 +1,9 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the corpus into words and merges them, so that each distinct word
-is encoded once, however often it occurs. The ids then go back to the words'
-positions: frequent words are looked up in the tasks that read the texts, and
-each position of any other word is joined with the table.
+Texts are split once, in blocks: each block keeps its distinct words and, for
+every position, the number of the word there. Spark brings the words of all
+blocks together, so that each distinct word is encoded once, however often it
+occurs. The ids then go back to the blocks that have the word.
 """
 
 from __future__ import annotations
@@ -13,135 +13,137 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarterline.llm.rows import ROW, numbered, staged, table
-from quarterline.llm.vocabulary import FREQUENT_WORDS, frequent, word_counts
-from quarterline.llm.words import WordEncoder, gather, slices, split_words, tokenizer_json
+from quarterline.llm.rows import staged, table
+from quarterline.llm.vocabulary import FREQUENT_WORDS
+from quarterline.llm.words import WordEncoder, gather, slices, split_words, tokenizer_json, word_hashes
 
-WORDS_AT_ONCE = 20_000
+# Text bytes of a block: the more, the fewer words are sent from several blocks.
+BLOCK_BYTES = 8 << 20
+# A block's words are sent in so many lists, by hash, and as many tasks can encode words at a time.
+LISTS = 256
+LISTS_AT_ONCE = 100
+TEXTS_AT_ONCE = 500
 
 
-def _encode_words(tokenizer):
-    """Batches of (word, n) to (word, n, ids)."""
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, WORDS_AT_ONCE):
-                part = batch.slice(at, WORDS_AT_ONCE)
-                ids, starts = encoder.word_ids(part.column("word"))
-                ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
-                yield pa.record_batch([part.column("word"), part.column("n"), ids], names=["word", "n", "ids"])
-
-    return encode
 
+def _restore(data: bytes) -> bytes:
+    size = int.from_bytes(data[:4], "little")
+    return pa.decompress(data[4:], size, "zstd", asbytes=True) if size else b""
 
-def word_table(docs: DataFrame, tokenizer) -> DataFrame:
-    """Every distinct word of column ``text`` with its count and its ids."""
-    return staged(word_counts(docs).mapInArrow(_encode_words(tokenizer), "word string, n long, ids array<int>"), "word-ids")
 
+def _squeeze_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers below 2 ** 32, their bytes ordered by place, since the higher ones are mostly zero."""
+    return _squeeze(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
-class _Known:
-    """The frequent words in a task: code 0 is any other word, code i the i-th frequent word."""
 
-    def __init__(self, known: pa.Table):
-        self.codes = dict(zip(known.column("word").to_pylist(), range(1, known.num_rows + 1)))
+def _restore_numbers(data: bytes) -> np.ndarray:
+    return np.frombuffer(_restore(data), np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0].astype(np.int64)
 
-    def of(self, texts: pa.Array):
-        words = split_words(texts)
-        distinct = words.distinct.to_pylist()
-        return words, np.fromiter((self.codes.get(w, 0) for w in distinct), np.uint32, len(distinct))[words.codes]
 
+def _by_count(times: np.ndarray) -> np.ndarray:
+    """Places of a block's words, the commonest first: these get the smallest numbers, which take least room."""
+    return np.argsort(-times, kind="stable")
 
-def _other_words(known):
-    """Batches of (row, text) to (row, nth, word) for the words that aren't frequent."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = _Known(known.value)
-        for batch in slices(batches, "text"):
-            words, codes = lookup.of(batch.column("text"))
-            at = np.flatnonzero(codes == 0)
-            text = words.text_of_word()[at]
-            nth = np.arange(len(at)) - np.searchsorted(text, text)
-            yield pa.record_batch([batch.column(ROW).take(pa.array(text)), pa.array(nth, pa.int32()),
-                                   words.distinct.take(pa.array(words.codes[at])).cast(pa.string())], names=[ROW, "nth", "word"])
+def _split(block_bytes: int):
+    """Batches of (id, text) to one row per block."""
 
-    return find
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for nth, batch in enumerate(slices(batches, "text", block_bytes)):
+            words = split_words(batch.column("text"))
+            times = np.bincount(words.codes, minlength=len(words.distinct)).astype(np.int64)
+            lists = (word_hashes(words.distinct) % LISTS).astype(np.int16)
+            # Like words follow each other in a list, which then takes less room.
+            order = pc.sort_indices(words.distinct).to_numpy()
+            order = order[times[order] > 0]
+            order = order[np.argsort(lists[order], kind="stable")]
+            numbers = np.zeros(len(words.distinct), np.int64)
+            numbers[order[_by_count(times[order])]] = np.arange(len(order))
 
+            bounds = np.searchsorted(lists[order], np.arange(LISTS + 1))
+            sorted_words = words.distinct.take(pa.array(order)).cast(pa.string())
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), sorted_words), "\n")
+            yield pa.record_batch([
+                pa.array([first + nth]), pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id")),
+                pa.array([_squeeze_numbers(np.diff(words.starts))], pa.binary()), pa.array([_squeeze_numbers(times[order])], pa.binary()),
+                pa.array([_squeeze_numbers(numbers[words.codes])], pa.binary()),
+                pa.array([[{"list": i, "words": _squeeze(text.encode())} for i, text in enumerate(joined.to_pylist()) if text]],
+                         pa.list_(pa.struct([("list", pa.int32()), ("words", pa.binary())])))],
+                names=["block", "texts", "lengths", "times", "numbers", "lists"])
 
-def _coded(known):
-    """Batches of (row, id, text) to (row, id, codes): the codes' bytes by place, compressed."""
+    return split
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = _Known(known.value)
-        for batch in slices(batches, "text"):
-            words, codes = lookup.of(batch.column("text"))
-            planes = codes.astype("<u4").view(np.uint8).reshape(-1, 4)
-            packed = [pa.compress(planes[a:b].T.tobytes(), "zstd", asbytes=True)
-                      for a, b in zip(words.starts[:-1].tolist(), words.starts[1:].tolist())]
-            yield pa.record_batch([batch.column(ROW), batch.column("id"), pa.array(np.diff(words.starts)), pa.array(packed, pa.binary())],
-                                  names=[ROW, "id", "words", "codes"])
 
-    return code
+def _encode_lists(tokenizer, frequent_words: int):
+    """Batches of (block, list, words) to (block, list, n_ids, ids), with the number of ids of each word."""
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(tokenizer.value, frequent_words)
+        for batch in batches:
+            for at in range(0, batch.num_rows, LISTS_AT_ONCE):
+                part = batch.slice(at, LISTS_AT_ONCE)
+                words = split_words(pa.array([_restore(w).decode() for w in part.column("words").to_pylist()], pa.large_string()))
+                ids, starts = encoder.word_ids(words.distinct)
+                n_ids, found = [], []
+                for a, b in zip(words.starts[:-1].tolist(), words.starts[1:].tolist()):
+                    codes = words.codes[a:b]
+                    lengths = starts[codes + 1] - starts[codes]
+                    n_ids.append(_squeeze_numbers(lengths))
+                    found.append(_squeeze_numbers(gather(ids, starts[codes], lengths)))
+                yield pa.record_batch([part.column("block"), part.column("list"), pa.array(n_ids, pa.binary()), pa.array(found, pa.binary())],
+                                      names=["block", "list", "n_ids", "ids"])
 
-def _assemble(known):
-    """Batches of (row, id, words, codes, others) to (id, ids)."""
+    return encode
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table_ids = known.value.column("ids").combine_chunks()
-        table_flat = table_ids.flatten().to_numpy(zero_copy_only=False)
-        table_lengths = np.concatenate([[0], pc.list_value_length(table_ids).to_numpy(zero_copy_only=False)]).astype(np.int64)
-        table_starts = np.cumsum(table_lengths) - table_lengths
-        for batch in slices(batches, "codes", 2 << 20):
-            words = batch.column("words").to_pylist()
-            codes = [np.frombuffer(pa.decompress(c, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n).T.copy().view("<u4")[:, 0]
-                     if n else np.empty(0, np.uint32) for c, n in zip(batch.column("codes").to_pylist(), words)]
-            codes = np.concatenate(codes) if codes else np.empty(0, np.uint32)
-            others = batch.column("others").flatten()
-            other_ids = others.field("ids") if len(others) else pa.array([], pa.list_(pa.int32()))
-            lengths, starts = table_lengths[codes], table_starts[codes]
-            # The k-th unknown code of a text is the k-th of its other words, and texts follow each other in both.
-            unknown = codes == 0
-            other_lengths = pc.list_value_length(other_ids).to_numpy(zero_copy_only=False).astype(np.int64)
-            lengths[unknown] = other_lengths
-            starts[unknown] = len(table_flat) + np.cumsum(other_lengths) - other_lengths
-            flat = np.concatenate([table_flat, other_ids.flatten().to_numpy(zero_copy_only=False)])
-            ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(words)]).astype(np.int64)]
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(gather(flat, starts, lengths), pa.int32()))
-            yield pa.record_batch([batch.column("id"), ids], names=["id", "ids"])
 
-    return join
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks with the ids of their words to (id, ids)."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            texts, found = batch.column("texts")[i].values, batch.column("found")[i].values
+            words, times, numbers = (_restore_numbers(batch.column(c)[i].as_py()) for c in ("lengths", "times", "numbers"))
+            n_ids, ids = (np.concatenate([np.empty(0, np.int64), *map(_restore_numbers, found.field(c).to_pylist())]) for c in ("n_ids", "ids"))
+            starts, places = np.cumsum(n_ids) - n_ids, _by_count(times)
+            ends = np.concatenate([[0], np.cumsum(words)])
+            for a in range(0, len(texts), TEXTS_AT_ONCE):
+                bounds = ends[a:a + TEXTS_AT_ONCE + 1]
+                at = places[numbers[bounds[0]:bounds[-1]]]
+                before = np.concatenate([[0], np.cumsum(n_ids[at])])[bounds - bounds[0]]
+                lists = pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.array(gather(ids, starts[at], n_ids[at]), pa.int32()))
+                yield pa.record_batch([texts.slice(a, TEXTS_AT_ONCE), lists], names=["id", "ids"])
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-                     frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+                     frequent_words: int = FREQUENT_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The token ids of every document: ``id_col`` and ``ids``.
 
     For tokenizers that drop white space, as those with word ends do. A NULL or
     empty text has no ids. Repeated rows and NULL ids are kept, an empty table
-    gives an empty result, and other columns of ``docs`` are not read.
+    gives an empty result, and other columns of ``docs`` are not read. A task that
+    encodes words keeps the ids of about ``frequent_words`` of them, to look them
+    up for the next blocks. A block has about ``block_bytes`` of text.
     """
-    context = docs.sparkSession.sparkContext
-    source = numbered(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
-    tokenizer = context.broadcast(tokenizer_json(tokenizer_path))
-    words = word_table(source, tokenizer)
-    # At most ``frequent_words`` rows; the commonest get the smallest codes, which compress best.
-    known = context.broadcast(frequent(words, "n", frequent_words).select("word", "n", "ids").toArrow()
-                              .sort_by([("n", "descending"), ("word", "ascending")]).drop_columns(["n"]))
-
-    others = (source.select(ROW, "text").mapInArrow(_other_words(known), f"{ROW} long, nth int, word string")
-              .join(words.select("word", "ids"), "word").select(ROW, "nth", "ids")
-              # A text's words are spread over all partitions here: grouping before the shuffle would only make rows longer.
-              .repartition(ROW).groupBy(ROW).agg(F.sort_array(F.collect_list(F.struct("nth", "ids"))).alias("others")))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    coded = source.mapInArrow(_coded(known), f"{ROW} long, id {id_type}, words long, codes binary")
-    joined = coded.join(others, ROW, "left").select(
-        "id", "words", "codes", F.coalesce("others", F.array().cast("array<struct<nth:int,ids:array<int>>>")).alias("others"))
-    return joined.mapInArrow(_assemble(known), f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_path))
+    blocks = staged(source.mapInArrow(_split(block_bytes), f"block long, texts array<{id_type}>, lengths binary, times binary, numbers binary, "
+                                              "lists array<struct<list:int,words:binary>>"), "split-texts", batch=2 * block_bytes, by="block")
+    # A block's lists are spread over all partitions here: grouping before the shuffle would only make rows longer.
+    found = (blocks.select("block", F.inline("lists")).repartition("list")
+             .mapInArrow(_encode_lists(tokenizer, frequent_words), "block long, list int, n_ids binary, ids binary")
+             .repartition("block").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("list", "n_ids", "ids"))).alias("found")))
+    joined = blocks.drop("lists").join(found, "block", "left").withColumn(
+        "found", F.coalesce("found", F.array().cast("array<struct<list:int,n_ids:binary,ids:binary>>")))
+    return joined.mapInArrow(_assemble, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id") -> DataFrame:

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from quarterline.llm import bpe, exact_dedup, language_model, licenses, near_dedup, packing, toxicity
 from quarterline.llm.words import WordEncoder, tokenizer_json
+from quarterline.sources.sinks import setting
 
 SCHEMA = "doc_id long, text string, name string, score double, row long"
 
@@ -84,6 +85,19 @@ def test_ids_and_decoded_text_equal_the_tokenizers_own(docs, rows):
     assert order((r.doc_id, r.ids, r.decoded) for r in got) == order((i, ids, tokenizer.decode(ids, skip_special_tokens=False)) for i, ids in want)
 
 
+def test_words_of_many_blocks_get_their_ids_and_texts_move_once(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # made-up texts, whose words recur in other blocks
+    texts = [" ".join(f"Word{i * k % 17}, {'café' * (k % 3)}\t{k}." for k in range(i % 7)) for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    encoded = bpe.encode_documents(docs, block_bytes=100)
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = bpe.encode_documents(docs, block_bytes=100)._jdf.queryExecution().executedPlan().toString()
+    # The words go out by list and their ids come back by block; the texts stay in place.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_packing_covers_every_token_once_without_gaps(docs, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     want = Counter()
