@@ -243,3 +243,11 @@ def test_quarter_end_pipeline_against_plain_python(spark):
         (d("2022-07-31"), "s1"): (2, money("15.50"), None),
         (d("2022-07-31"), "s2"): (1, None, None),
     }
+
+
+def test_versions_are_shuffled_and_sorted_once_however_small_the_hub_is(spark):
+    rows = S.snapshot_full(table(spark, "opportunity_sat", SAT), table(spark, "opportunity_hub", HUB), RANGE)
+    plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("- Sort [" in step for step in plan) == 1
+    # One for the versions, one for the hub.
+    assert sum("Exchange hashpartitioning" in step for step in plan) == 2
